@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning as cl
+from ledgerlens.operators import clustering as ml
 from ledgerlens.operators import features as ft
 from ledgerlens.operators import reports as rp
 from ledgerlens.operators import segments as sg
@@ -235,3 +236,67 @@ def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_country_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.approx_country_customers(clean(spark, tables_dir))
+
+
+# --- model features and clusters ------------------------------------------
+
+def _labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerlens.functions.rules import segment_expression
+    return customers(spark, tables_dir).withColumn("segment", segment_expression())
+
+
+def _clustered_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.clustered_customers(_labelled_customers(spark, tables_dir),
+                                  centers(spark, tables_dir))
+
+
+def ml_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.ml_feature_rows(customers(spark, tables_dir))
+
+
+def feature_scaling_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.feature_scaling_stats(ml.ml_feature_rows(customers(spark, tables_dir)))
+
+
+def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.standardized_features(customers(spark, tables_dir))
+
+
+def assign_clusters_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clustered_fixed(spark, tables_dir).select("CustomerID", "cluster", "distance")
+
+
+def cluster_profile_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.cluster_profile(_clustered_fixed(spark, tables_dir))
+
+
+def top_per_cluster_fixed(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    return ml.top_per_cluster(_clustered_fixed(spark, tables_dir), n)
+
+
+def customer_segments_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.customer_segments(_clustered_fixed(spark, tables_dir))
+
+
+def cluster_segment_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.cluster_segment_crosstab(_clustered_fixed(spark, tables_dir))
+
+
+def cluster_cost_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml.cluster_cost(_clustered_fixed(spark, tables_dir), centers(spark, tables_dir))
+
+
+def refine_centroids_fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
+    return ml.refine_centers(scaled, centers(spark, tables_dir))
+
+
+def fit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
+    return ml.fit_clusters(scaled)
+
+
+def fitted_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
+    _, fitted = ml.fit_kmeans(scaled)
+    return ml.cluster_profile(ml.assign_to_centers(scaled, fitted))
