@@ -8,15 +8,22 @@ DataFrame; nothing is collected.  Invoice times are read in UTC.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning as cl
 from ledgerlens.operators import clustering as ml
+from ledgerlens.operators import explore as ex
 from ledgerlens.operators import features as ft
 from ledgerlens.operators import reports as rp
 from ledgerlens.operators import segments as sg
-from ledgerlens.session import use_utc
+from ledgerlens.plans import insights
+from ledgerlens.plans.segmentation_job import run_segmentation_job
+from ledgerlens.session import checkpoint_root, use_utc
+from ledgerlens.sources import reports as io
 from ledgerlens.sources import (
     read_cluster_centers,
     read_invoice_lines,
@@ -300,3 +307,70 @@ def fitted_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
     _, fitted = ml.fit_kmeans(scaled)
     return ml.cluster_profile(ml.assign_to_centers(scaled, fitted))
+
+
+# --- dashboard ------------------------------------------------------------
+
+def metric_distribution(spark: SparkSession, tables_dir: str, metric: str = "monetary") -> DataFrame:
+    return ex.metric_distribution(labels(spark, tables_dir), metric)
+
+
+def approx_metric_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.approx_metric_quartiles(labels(spark, tables_dir))
+
+
+def customer_listing(spark: SparkSession, tables_dir: str, segment: str | None = None,
+                     n: int = 200) -> DataFrame:
+    return ex.customer_listing(customer_segments_fixed(spark, tables_dir), segment, n)
+
+
+def sample_customers(spark: SparkSession, tables_dir: str, segment: str | None = None,
+                     n: int = 2000, seed: int = 42) -> DataFrame:
+    members = sg.segment_members(customers(spark, tables_dir), segment)
+    return ex.sample_customers(members, n, seed)
+
+
+# --- whole job, files and SQL ---------------------------------------------
+
+def fresh_output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint location."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def segmentation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_output_dir(spark, "reports")
+    return run_segmentation_job(raw_lines(spark, tables_dir), out)
+
+
+def _report_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    lines = clean(spark, tables_dir)
+    table = ft.customer_table(lines)
+    segments_report = ml.customer_segments(ml.clustered_customers(
+        _labelled_customers(spark, tables_dir), centers(spark, tables_dir)))
+    return {
+        "customer_segments": segments_report,
+        "monthly_revenue": rp.monthly_revenue(lines),
+        "country_revenue": rp.country_revenue(lines),
+        "segment_summary": sg.segment_summary(sg.segment_labels(table)),
+        "top_products": rp.top_products(lines, 100),
+    }
+
+
+def export_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the five reports (customers clustered by the given centres) and count rows."""
+    out = out_dir or fresh_output_dir(spark, "reports")
+    return io.export_reports(_report_frames(spark, tables_dir), out)
+
+
+def reload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_output_dir(spark, "reports")
+    io.export_reports(_report_frames(spark, tables_dir), out)
+    return io.reload_reports(spark, out)
+
+
+def sql_insights(spark: SparkSession, tables_dir: str,
+                 query: str = "segment_revenue_share") -> DataFrame:
+    lines = clean(spark, tables_dir)
+    labelled = ml.customer_segments(ml.clustered_customers(
+        _labelled_customers(spark, tables_dir), centers(spark, tables_dir)))
+    return insights.sql_insights(spark, labelled, cl.as_report_types(lines), query)
