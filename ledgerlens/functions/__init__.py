@@ -7,6 +7,7 @@ from ledgerlens.functions.parsing import (
     parse_invoice_time,
 )
 from ledgerlens.functions.rounding import ratio_half_up, round_half_up
+from ledgerlens.functions.ordering import sort_bounded
 
 __all__ = [
     "DATE_FORMATS",
@@ -15,4 +16,5 @@ __all__ = [
     "parse_invoice_time",
     "ratio_half_up",
     "round_half_up",
+    "sort_bounded",
 ]

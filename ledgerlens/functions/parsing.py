@@ -33,8 +33,15 @@ def parse_amount(text: Column, data_type: str) -> Column:
     return F.trim(text).try_cast(data_type)
 
 
+# A separator every text of the pattern contains.  Texts without it are
+# skipped before the formatter runs: a failed parse costs an exception, and
+# most texts match exactly one pattern.
+_PATTERN_MARKS = {"M/d/yyyy H:mm": "/", "yyyy-MM-dd HH:mm:ss": "-"}
+
+
 def _format_attempts(text: Column) -> list[Column]:
-    by_pattern = [F.try_to_timestamp(text, F.lit(f)) for f in DATE_FORMATS[:-1]]
+    by_pattern = [F.when(text.contains(_PATTERN_MARKS[f]), F.try_to_timestamp(text, F.lit(f)))
+                  for f in DATE_FORMATS[:-1]]
     iso = F.when(text.rlike(ISO_PATTERN), F.try_to_timestamp(text))
     return by_pattern + [iso]
 

@@ -97,13 +97,28 @@ def clean_transactions(raw: DataFrame, cancellation_prefix: str = CANCELLATION_P
     return typed.where(valid_line(cancellation_prefix, max_quantity)).dropDuplicates()
 
 
-def require_rows(df: DataFrame, message: str = "no invoice line survives cleaning") -> DataFrame:
-    """Fail fast when ``df`` is empty; otherwise return it unchanged."""
+NO_CLEAN_LINES = "no invoice line survives cleaning"
+
+
+def require_rows(df: DataFrame, message: str = NO_CLEAN_LINES) -> DataFrame:
+    """Fail fast when ``df`` is empty; otherwise return it unchanged (runs a job)."""
     if df.isEmpty():
         raise NoCleanLinesError(message)
     return df
 
 
+def fail_if_empty(df: DataFrame, message: str = NO_CLEAN_LINES) -> DataFrame:
+    """``df`` unchanged, but its plan raises ``message`` when it has no rows.
+
+    The check is a count over the same (reused) shuffle output, so it costs
+    no second pass over the input and no separate job.
+    """
+    guard = df.agg(F.count(F.lit(1)).alias("_n")).where(
+        F.when(F.col("_n") == 0, F.raise_error(F.lit(message))).otherwise(F.lit(False)))
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+    return df.unionByName(guard.select(*nulls))
+
+
 def as_report_types(df: DataFrame) -> DataFrame:
     """Cast every decimal column to double, keeping names and order."""
     cols = [

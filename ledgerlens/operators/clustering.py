@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.functions.rounding import ratio_half_up
 from ledgerlens.functions.sql_text import duck_ratio
 from ledgerlens.operators.features import MONEY_TYPE
@@ -114,7 +115,7 @@ def clustered_customers(customers: DataFrame, centers: DataFrame) -> DataFrame:
 
 def cluster_profile(clustered: DataFrame) -> DataFrame:
     """Per cluster: mean recency and orders (1 place), mean spend (whole units), size."""
-    return (clustered.groupBy("cluster").agg(
+    return sort_bounded(clustered.groupBy("cluster").agg(
         F.sum(F.col("recency").cast("bigint")).alias("r"),
         F.sum("frequency").alias("f"),
         F.sum(F.col("monetary").cast(MONEY_TYPE)).alias("m"),
@@ -123,8 +124,7 @@ def cluster_profile(clustered: DataFrame) -> DataFrame:
                 ratio_half_up(F.col("r"), F.col("customers"), 1).alias("avg_recency"),
                 ratio_half_up(F.col("f"), F.col("customers"), 1).alias("avg_orders"),
                 ratio_half_up(F.col("m"), F.col("customers"), 0).alias("avg_spend_GBP"),
-                "customers")
-        .orderBy("cluster"))
+                "customers"), "cluster")
 
 
 def top_per_cluster(clustered: DataFrame, n: int = 3) -> DataFrame:
@@ -135,11 +135,12 @@ def top_per_cluster(clustered: DataFrame, n: int = 3) -> DataFrame:
     """
     rank = F.row_number().over(
         Window.partitionBy("cluster").orderBy(F.col("monetary").desc(), "CustomerID"))
-    return (clustered.withColumn("_rank", rank).where(F.col("_rank") <= n)
+    return sort_bounded(
+        clustered.withColumn("_rank", rank).where(F.col("_rank") <= n)
             .select("cluster", "CustomerID",
                     F.round(F.col("monetary").cast(MONEY_TYPE), 2).cast("double").alias("spend_GBP"),
-                    "segment")
-            .orderBy("cluster", F.col("spend_GBP").desc(), "CustomerID"))
+                    "segment"),
+        "cluster", F.col("spend_GBP").desc(), "CustomerID")
 
 
 SEGMENT_REPORT_COLUMNS = ("CustomerID", "cluster", "segment", "recency", "frequency", "monetary",

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.ordering import sort_bounded
 from ledgerlens.functions.rounding import ratio_half_up, round_half_up
 from ledgerlens.functions.rules import DEFAULT_RULES, segment_expression
 from ledgerlens.functions.sql_text import duck_ratio
@@ -85,14 +86,15 @@ def segment_summary(labels: DataFrame, ascending: bool = False) -> DataFrame:
         ratio_half_up(F.col("recency_sum"), F.col("customers"), 1).alias("avg_recency_days"),
     )
     order = F.col("total_GBP").asc() if ascending else F.col("total_GBP").desc()
-    return out.orderBy(order, "segment")
+    return sort_bounded(out, order, "segment")
 
 
 def segment_profile(labels: DataFrame) -> DataFrame:
     """Per segment: customers, mean spend (whole units), mean recency (1 place); by mean spend."""
-    return (segment_summary(labels).select("segment", "customers", "avg_spend_GBP",
-                                           "avg_recency_days")
-            .orderBy(F.col("avg_spend_GBP").desc(), "segment"))
+    return sort_bounded(
+        segment_summary(labels).select("segment", "customers", "avg_spend_GBP",
+                                       "avg_recency_days"),
+        F.col("avg_spend_GBP").desc(), "segment")
 
 
 def segment_revenue_share(labels: DataFrame) -> DataFrame:
@@ -100,11 +102,11 @@ def segment_revenue_share(labels: DataFrame) -> DataFrame:
     grouped = labels.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum(_money()).alias("total"))
     everyone = Window.partitionBy()
-    return (grouped.select(
+    return sort_bounded(grouped.select(
         "segment", "customers",
         round_half_up(F.col("total"), 0).alias("total_GBP"),
-        ratio_half_up(F.col("total") * F.lit(100), F.sum("total").over(everyone), 1).alias("pct"))
-        .orderBy(F.col("total_GBP").desc(), "segment"))
+        ratio_half_up(F.col("total") * F.lit(100), F.sum("total").over(everyone), 1).alias("pct")),
+        F.col("total_GBP").desc(), "segment")
 
 
 def segment_distribution(labels: DataFrame) -> DataFrame:
@@ -119,7 +121,8 @@ def segment_distribution(labels: DataFrame) -> DataFrame:
 
 def segment_names(labels: DataFrame) -> DataFrame:
     """Sorted distinct non-NULL segment labels."""
-    return labels.select("segment").where(F.col("segment").isNotNull()).distinct().orderBy("segment")
+    return sort_bounded(
+        labels.select("segment").where(F.col("segment").isNotNull()).distinct(), "segment")
 
 
 def segment_members(customers: DataFrame, segment: str | None = None,

@@ -30,6 +30,7 @@ from ledgerlens.sources import (
     read_segment_rules,
     table_path,
 )
+from ledgerlens.sources.invoice_lines import spread_small_input
 
 # Example moments used when no snapshot time is given.
 SNAPSHOT_AS_OF = "2024-07-01 00:00:00"
@@ -41,7 +42,7 @@ TRANSITION_TO = "2024-07-01 00:00:00"
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_invoice_lines(spark, table_path(tables_dir, "invoice_lines"))
+    return spread_small_input(read_invoice_lines(spark, table_path(tables_dir, "invoice_lines")))
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def parse_invoice_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.as_report_types(cl.require_rows(clean(spark, tables_dir)))
+    return cl.as_report_types(cl.fail_if_empty(clean(spark, tables_dir)))
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column names of the export, in file order.
@@ -48,6 +49,21 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str | None = None,
     return reader.parquet(path)
 
 
+def spread_small_input(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Spread a scan with fewer partitions than cores over ``target`` partitions.
+
+    A single large file stored as one row group is read by one task, and all
+    the per-line typing would run there.  Rows are hashed on their position
+    in the scan, which is deterministic per input split, so a retried task
+    sends every row to the same place; identical repeated rows still spread
+    evenly.  Inputs that already have enough partitions are returned as is.
+    """
+    want = target or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, F.monotonically_increasing_id())
+
+
 def read_segment_rules(spark: SparkSession, path: str) -> DataFrame:
     """The ordered segment-rule sets (``rule_set``, ``rule_order``, label, bounds)."""
     return spark.read.parquet(path)
