@@ -80,8 +80,21 @@ def removal_reason(cancellation_prefix: str = CANCELLATION_PREFIX,
 
 def valid_line(cancellation_prefix: str = CANCELLATION_PREFIX,
                max_quantity: int = MAX_QUANTITY) -> Column:
-    """True for typed lines that pass every cleaning rule."""
-    return removal_reason(cancellation_prefix, max_quantity).isNull()
+    """True for typed lines that pass every cleaning rule.
+
+    Written as a plain conjunction (equivalent to :func:`removal_reason` being
+    NULL) so that Catalyst sees the NOT NULL constraints: the plain NOT NULL
+    parts reach the Parquet scan as pushed filters, and joins on the customer
+    need no inferred extra filter, which keeps repeated sub-plans identical
+    so their shuffles are computed once and reused.
+    """
+    q, p = F.col("quantity"), F.col("unit_price")
+    return (
+        F.col("customer_id").isNotNull() & (F.trim(F.col("customer_id")) != "")
+        & F.col("invoice_no").isNotNull() & ~F.col("invoice_no").startswith(cancellation_prefix)
+        & q.isNotNull() & (q > 0) & (q < max_quantity)
+        & p.isNotNull() & (p > 0)
+    )
 
 
 def clean_transactions(raw: DataFrame, cancellation_prefix: str = CANCELLATION_PREFIX,

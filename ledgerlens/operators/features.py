@@ -1,6 +1,7 @@
 """Per-customer recency, frequency, monetary (RFM) and basket features.
 
-All per-customer figures come from one fused aggregate keyed by
+All per-customer figures, the country included (the most frequent country
+text, a hash-aggregable ``mode``), come from one fused aggregate keyed by
 ``customer_id``.  Spark runs it as a partial aggregate in every task followed
 by one shuffle of per-task partial rows, so a wholesale account holding a
 large share of all lines still sends one row per task.  The reference date is
@@ -67,20 +68,10 @@ def _customer_aggregates(clean: DataFrame) -> DataFrame:
         F.sum("unit_price").alias("price_sum"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("stock_code").alias("product_variety"),
+        F.mode("country", deterministic=True).alias("country"),
     )
 
 
-def _customer_country(clean: DataFrame) -> DataFrame:
-    """One country text per customer, chosen as the smallest text they bought in.
-
-    Lines are first reduced to distinct (customer, country) pairs, so the
-    string aggregate runs over a handful of rows per customer.
-    """
-    pairs = clean.select("customer_id", "country").distinct()
-    return pairs.groupBy(F.col("customer_id").alias("CustomerID")).agg(
-        F.min("country").alias("country"))
-
-
 def _days_between(later: Column, earlier: Column) -> Column:
     return F.datediff(F.to_date(later), F.to_date(earlier))
 
@@ -93,13 +84,14 @@ def customer_table(clean: DataFrame, exact: bool = True) -> DataFrame:
     distinct invoices; monetary = spend rounded half-up to 2 places, kept only
     when above 0; basket value, mean quantity and mean price rounded half-up
     to 2 places; product variety = distinct codes; spread = days between the
-    first and last dated lines (0 when undated); one country text.
+    first and last dated lines (0 when undated); country = the text most of
+    the customer's lines name (ties go to the smallest text).
     """
     agg = _customer_aggregates(clean)
     ref = _reference_from(agg)
     monetary = F.round(F.col("spend"), 2).cast(MONEY_TYPE)
     table = (
-        agg.join(_customer_country(clean), "CustomerID").crossJoin(ref)
+        agg.crossJoin(ref)
         .select(
             "CustomerID",
             _days_between(F.col("reference_date"), F.col("last_ts")).cast("double")
@@ -185,7 +177,7 @@ def extended_features(clean: DataFrame) -> DataFrame:
     purchase_spread_days is NULL for a customer without dated lines.
     """
     return (
-        _customer_aggregates(clean).join(_customer_country(clean), "CustomerID")
+        _customer_aggregates(clean)
         .select(
             "CustomerID",
             ratio_half_up(F.col("spend"), F.col("frequency"), 2).alias("avg_basket_value"),
@@ -220,11 +212,15 @@ def rfm_summary(rfm: DataFrame) -> DataFrame:
 
 # DuckDB statements of the feature queries, over a view named invoice_lines.
 CUSTOMER_AGGREGATES_SQL = f"""
-SELECT customer_id AS CustomerID, max(invoice_date) AS last_ts, min(invoice_date) AS first_ts,
+WITH c AS ({CLEAN_LINES_SQL}),
+cc AS (SELECT customer_id, country, count(*) AS n FROM c WHERE country IS NOT NULL GROUP BY ALL),
+pick AS (SELECT customer_id, first(country ORDER BY n DESC, country) AS country
+         FROM cc GROUP BY customer_id)
+SELECT c.customer_id AS CustomerID, max(invoice_date) AS last_ts, min(invoice_date) AS first_ts,
        count(DISTINCT invoice_no) AS frequency, sum(total_price) AS spend,
        sum(quantity) AS quantity_sum, sum(unit_price) AS price_sum, count(*) AS lines,
-       count(DISTINCT stock_code) AS product_variety, min(country) AS country
-FROM ({CLEAN_LINES_SQL}) c GROUP BY customer_id
+       count(DISTINCT stock_code) AS product_variety, any_value(pick.country) AS country
+FROM c LEFT JOIN pick ON pick.customer_id = c.customer_id GROUP BY c.customer_id
 """
 
 REFERENCE_DATE_SQL = f"""

@@ -57,6 +57,18 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.segment_labels(customers(spark, tables_dir))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
+
+    Used for the per-customer table when many branches of one query read it
+    (scaling statistics and rows, quantile passes): every branch then reads
+    the written table instead of re-deriving it from the raw lines, and a
+    lost executor does not send the job back to the raw scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_segment_rules(spark, table_path(tables_dir, "segment_rules"))
 
@@ -250,7 +262,7 @@ def approx_country_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerlens.functions.rules import segment_expression
-    return customers(spark, tables_dir).withColumn("segment", segment_expression())
+    return checkpointed(customers(spark, tables_dir)).withColumn("segment", segment_expression())
 
 
 def _clustered_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +279,7 @@ def feature_scaling_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ml.standardized_features(customers(spark, tables_dir))
+    return ml.standardized_features(checkpointed(customers(spark, tables_dir)))
 
 
 def assign_clusters_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,17 +307,17 @@ def cluster_cost_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refine_centroids_fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
+    scaled = ml.standardize(ml.with_feature_vector(checkpointed(customers(spark, tables_dir))))
     return ml.refine_centers(scaled, centers(spark, tables_dir))
 
 
 def fit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
+    scaled = ml.standardize(ml.with_feature_vector(checkpointed(customers(spark, tables_dir))))
     return ml.fit_clusters(scaled)
 
 
 def fitted_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
+    scaled = ml.standardize(ml.with_feature_vector(checkpointed(customers(spark, tables_dir))))
     _, fitted = ml.fit_kmeans(scaled)
     return ml.cluster_profile(ml.assign_to_centers(scaled, fitted))
 
@@ -313,7 +325,7 @@ def fitted_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- dashboard ------------------------------------------------------------
 
 def metric_distribution(spark: SparkSession, tables_dir: str, metric: str = "monetary") -> DataFrame:
-    return ex.metric_distribution(labels(spark, tables_dir), metric)
+    return ex.metric_distribution(checkpointed(labels(spark, tables_dir)), metric)
 
 
 def approx_metric_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
