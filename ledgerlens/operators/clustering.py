@@ -7,7 +7,7 @@ the centres (a handful of rows, bounded by k) into one broadcast array and
 picks the nearest with higher-order functions inside generated code, with no
 shuffle.  Fitting uses MLlib's distributed k-means; refinement from given
 centres runs Lloyd rounds where each round is one distributed aggregate and
-only k centre rows reach the driver.
+only k centre rows reach the Spark driver.
 """
 
 from __future__ import annotations

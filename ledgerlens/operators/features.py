@@ -6,7 +6,7 @@ text, a hash-aggregable ``mode``), come from one fused aggregate keyed by
 by one shuffle of per-task partial rows, so a wholesale account holding a
 large share of all lines still sends one row per task.  The reference date is
 a one-row aggregate joined back as a broadcast row, never a value pulled to
-the driver, so the whole computation stays one lazy plan.
+the Spark driver, so the whole computation stays one lazy plan.
 """
 
 from __future__ import annotations

@@ -238,6 +238,33 @@ def monthly_segment_counts(clean: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     return labelled.groupBy("month", "segment").agg(F.count(F.lit(1)).alias("customers"))
 
 
+def customer_cohorts(clean: DataFrame) -> DataFrame:
+    """Retention by first-purchase month: active customers per (cohort, month).
+
+    A customer's cohort is the calendar month (UTC) of their first dated
+    clean line; they are active in every month with a dated clean line.
+    Returns cohort, month, months_since (0 for the cohort month), customers
+    active, the cohort's size and retention = customers / cohort size (4
+    places).  Lines are reduced to distinct (customer, month) pairs first;
+    the cohort is the minimum over the customer's own few rows.
+    """
+    active = (clean.where(F.col("invoice_date").isNotNull())
+              .select("customer_id", F.date_trunc("month", "invoice_date").alias("month"))
+              .distinct())
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    counted = (active.withColumn("cohort", first)
+               .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers")))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(
+        Window.partitionBy("cohort"))
+    return counted.select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"),
+        F.date_format("month", "yyyy-MM").alias("month"),
+        (F.months_between("month", "cohort")).cast("int").alias("months_since"),
+        "customers",
+        size.alias("cohort_customers"),
+        ratio_half_up(F.col("customers"), size, 4).alias("retention"))
+
+
 def segment_monthly_revenue(clean: DataFrame, labels: DataFrame) -> DataFrame:
     """Revenue, invoices and customers per (month, segment) for labelled customers.
 
@@ -415,3 +442,16 @@ SELECT strftime(month, '%Y-%m') AS month,
        count(*) AS customers
 FROM s GROUP BY ALL
 """
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_date) AS month
+           FROM ({CLEAN_LINES_SQL}) c WHERE invoice_date IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort FROM a GROUP BY customer_id),
+g AS (SELECT f.cohort, a.month, count(*) AS customers FROM a JOIN f USING (customer_id)
+      GROUP BY ALL),
+s AS (SELECT cohort, customers AS size FROM g WHERE month = cohort)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort, strftime(g.month, '%Y-%m') AS month,
+       date_diff('month', g.cohort, g.month)::INTEGER AS months_since, g.customers,
+       s.size AS cohort_customers, {duck_ratio('g.customers', 's.size', 4)} AS retention
+FROM g JOIN s USING (cohort)
+"""

@@ -243,7 +243,7 @@ def multi_country_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = clean(spark, tables_dir)
+    lines = checkpointed(clean(spark, tables_dir))
     table = ft.customer_table(lines)
     return rp.revenue_totals_check(
         lines, rp.monthly_revenue(lines), rp.country_revenue(lines),
@@ -387,3 +387,7 @@ def sql_insights(spark: SparkSession, tables_dir: str,
     labelled = ml.customer_segments(ml.clustered_customers(
         _labelled_customers(spark, tables_dir), centers(spark, tables_dir)))
     return insights.sql_insights(spark, labelled, cl.as_report_types(lines), query)
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sg.customer_cohorts(clean(spark, tables_dir))
