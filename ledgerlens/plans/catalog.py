@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.rules import segment_expression
 from ledgerlens.operators import cleaning as cl
 from ledgerlens.operators import clustering as ml
 from ledgerlens.operators import explore as ex
@@ -261,7 +263,6 @@ def approx_country_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- model features and clusters ------------------------------------------
 
 def _labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerlens.functions.rules import segment_expression
     return checkpointed(customers(spark, tables_dir)).withColumn("segment", segment_expression())
 
 
@@ -355,11 +356,11 @@ def segmentation_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return run_segmentation_job(raw_lines(spark, tables_dir), out)
 
 
-def _report_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    lines = clean(spark, tables_dir)
-    table = ft.customer_table(lines)
+def _report_frames(lines: DataFrame, spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    table = checkpointed(ft.customer_table(lines))
+    labelled = table.withColumn("segment", segment_expression())
     segments_report = ml.customer_segments(ml.clustered_customers(
-        _labelled_customers(spark, tables_dir), centers(spark, tables_dir)))
+        labelled, centers(spark, tables_dir)))
     return {
         "customer_segments": segments_report,
         "monthly_revenue": rp.monthly_revenue(lines),
@@ -369,15 +370,23 @@ def _report_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
     }
 
 
+def _export(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Write the five reports from one persisted copy of the clean lines."""
+    lines = clean(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return io.export_reports(_report_frames(lines, spark, tables_dir), out)
+    finally:
+        lines.unpersist()
+
+
 def export_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five reports (customers clustered by the given centres) and count rows."""
-    out = out_dir or fresh_output_dir(spark, "reports")
-    return io.export_reports(_report_frames(spark, tables_dir), out)
+    return _export(spark, tables_dir, out_dir or fresh_output_dir(spark, "reports"))
 
 
 def reload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_output_dir(spark, "reports")
-    io.export_reports(_report_frames(spark, tables_dir), out)
+    _export(spark, tables_dir, out)
     return io.reload_reports(spark, out)
 
 
