@@ -60,15 +60,19 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage in the shared checkpoint folder.
+    """Compute ``df`` once, written as a table in the shared checkpoint folder.
 
     Used for the per-customer table when many branches of one query read it
     (scaling statistics and rows, quantile passes): every branch then reads
-    the written table instead of re-deriving it from the raw lines, and a
-    lost executor does not send the job back to the raw scan.
+    the written table (with column pruning) instead of re-deriving it from
+    the raw lines, and a lost executor does not send the job back to the raw
+    scan.  One job computes and writes it, unlike an eager RDD checkpoint,
+    which computes the data twice unless it is also cached.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def rules(spark: SparkSession, tables_dir: str) -> DataFrame:
