@@ -44,6 +44,21 @@ class NoCleanLinesError(ValueError):
     """Raised when no invoice line survives cleaning."""
 
 
+def _typed_values(raw: DataFrame) -> DataFrame:
+    """The eight export columns with amounts and time typed."""
+    return raw.select(
+        "invoice_no", "stock_code", "description",
+        parse_amount(F.col("quantity"), QUANTITY_TYPE).alias("quantity"),
+        parse_invoice_time(F.col("invoice_date")).alias("invoice_date"),
+        parse_amount(F.col("unit_price"), PRICE_TYPE).alias("unit_price"),
+        "customer_id", "country",
+    )
+
+
+def _with_total(typed: DataFrame) -> DataFrame:
+    return typed.withColumn("total_price", F.col("quantity") * F.col("unit_price"))
+
+
 def type_lines(raw: DataFrame) -> DataFrame:
     """Type every raw line; nothing is filtered.
 
@@ -51,16 +66,7 @@ def type_lines(raw: DataFrame) -> DataFrame:
     is not a number), ``invoice_date`` a timestamp and ``total_price`` their
     product.
     """
-    quantity = parse_amount(F.col("quantity"), QUANTITY_TYPE)
-    price = parse_amount(F.col("unit_price"), PRICE_TYPE)
-    return raw.select(
-        "invoice_no", "stock_code", "description",
-        quantity.alias("quantity"),
-        parse_invoice_time(F.col("invoice_date")).alias("invoice_date"),
-        price.alias("unit_price"),
-        "customer_id", "country",
-        (quantity * price).alias("total_price"),
-    )
+    return _with_total(_typed_values(raw))
 
 
 def removal_reason(cancellation_prefix: str = CANCELLATION_PREFIX,
@@ -106,8 +112,11 @@ def clean_transactions(raw: DataFrame, cancellation_prefix: str = CANCELLATION_P
     price.  Lines with unparseable dates stay.  Lines equal in all nine typed
     columns collapse to one, so ``6`` and ``6.0`` merge.
     """
-    typed = type_lines(raw)
-    return typed.where(valid_line(cancellation_prefix, max_quantity)).dropDuplicates()
+    valid = _typed_values(raw).where(valid_line(cancellation_prefix, max_quantity))
+    # The line total is a function of quantity and price, so lines equal in
+    # the other eight typed columns are equal in all nine; the product is
+    # computed after de-duplication, on the surviving lines only.
+    return _with_total(valid.dropDuplicates())
 
 
 NO_CLEAN_LINES = "no invoice line survives cleaning"

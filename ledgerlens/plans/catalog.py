@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -360,37 +359,17 @@ def segmentation_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return run_segmentation_job(raw_lines(spark, tables_dir), out)
 
 
-def _report_frames(lines: DataFrame, spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    table = checkpointed(ft.customer_table(lines))
-    labelled = table.withColumn("segment", segment_expression())
-    segments_report = ml.customer_segments(ml.clustered_customers(
-        labelled, centers(spark, tables_dir)))
-    return {
-        "customer_segments": segments_report,
-        "monthly_revenue": rp.monthly_revenue(lines),
-        "country_revenue": rp.country_revenue(lines),
-        "segment_summary": sg.segment_summary(sg.segment_labels(table)),
-        "top_products": rp.top_products(lines, 100),
-    }
-
-
-def _export(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Write the five reports from one persisted copy of the clean lines."""
-    lines = clean(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return io.export_reports(_report_frames(lines, spark, tables_dir), out)
-    finally:
-        lines.unpersist()
-
-
 def export_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five reports (customers clustered by the given centres) and count rows."""
-    return _export(spark, tables_dir, out_dir or fresh_output_dir(spark, "reports"))
+    """Run the whole job, writing its five reports, and count the rows written."""
+    out = out_dir or fresh_output_dir(spark, "reports")
+    run_segmentation_job(raw_lines(spark, tables_dir), out)
+    return io.reload_reports(spark, out).select("report", "rows")
 
 
 def reload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export into a fresh folder, then read every report back with its declared types."""
     out = fresh_output_dir(spark, "reports")
-    _export(spark, tables_dir, out)
+    run_segmentation_job(raw_lines(spark, tables_dir), out)
     return io.reload_reports(spark, out)
 
 
