@@ -27,13 +27,18 @@ def value_ranks(df: DataFrame, group: str, value: str, buckets: int = BUCKETS) -
 
     Returns ``group, value, copies, below`` where ``below`` is the number of
     the group's rows with a smaller value, so the value holds 0-based ranks
-    ``below`` to ``below + copies - 1``.
+    ``below`` to ``below + copies - 1``.  Meant for few groups (segments):
+    the bucket bounds of every group are gathered and broadcast.
     """
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(group, value).agg(F.count(F.lit(1)).alias("copies")))
     cuts = [(i + 1) / buckets for i in range(buckets - 1)]
-    bounds = F.broadcast(hist.groupBy(group).agg(
-        F.percentile_approx(value, cuts, APPROX_ACCURACY).alias("_bounds")))
+    # Bucket bounds are fixed once (groups x buckets numbers), so every
+    # branch below buckets the values alike even if a stage is recomputed.
+    sketch = hist.groupBy(group).agg(
+        F.percentile_approx(value, cuts, APPROX_ACCURACY).alias("_bounds"))
+    spark = df.sparkSession
+    bounds = F.broadcast(spark.createDataFrame(sketch.collect(), sketch.schema))
     bucketed = hist.join(bounds, group).select(
         group, value, "copies",
         F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_bucket"))
