@@ -37,9 +37,11 @@ MAX_ROUNDS = 20
 TOLERANCE = 1e-4
 
 
-def with_feature_vector(customers: DataFrame, name: str = "features") -> DataFrame:
-    """Add the seven model features as ``array<double>``; drop rows with NULL or NaN."""
-    vec = F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES])
+def with_feature_vector(customers: DataFrame, name: str = "features",
+                        cols=MODEL_FEATURES) -> DataFrame:
+    """Add ``cols`` (the seven model features) as ``array<double>``; drop rows
+    where any of them is NULL or NaN."""
+    vec = F.array(*[F.col(c).cast("double") for c in cols])
     return (customers.withColumn(name, vec)
             .where(F.forall(name, lambda x: x.isNotNull() & ~F.isnan(x))))
 

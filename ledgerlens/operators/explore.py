@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.clustering import CUSTOMER_SEGMENTS_FIXED_SQL
-from ledgerlens.operators.segments import SEGMENT_BASE_SQL
+from ledgerlens.operators.segments import SEGMENT_BASE_SQL, filter_segment
 
 METRICS = ("monetary", "recency", "frequency")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -118,8 +118,8 @@ def approx_metric_quartiles(labels: DataFrame, metric: str = "monetary",
 
 def customer_listing(segments: DataFrame, segment: str | None = None, n: int = 200) -> DataFrame:
     """Top ``n`` spenders of a customer-segments report, of one segment or of all."""
-    rows = segments if segment is None else segments.where(F.col("segment") == F.lit(segment))
-    return rows.orderBy(F.col("monetary").desc(), "CustomerID").limit(n)
+    return (filter_segment(segments, segment)
+            .orderBy(F.col("monetary").desc(), "CustomerID").limit(n))
 
 
 def sample_customers(members: DataFrame, n: int = 2000, seed: int = 42) -> DataFrame:

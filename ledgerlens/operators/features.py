@@ -190,17 +190,18 @@ def extended_features(clean: DataFrame) -> DataFrame:
     )
 
 
-def rfm_summary(rfm: DataFrame) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max of each RFM column.
+RFM_COLUMNS = ("recency", "frequency", "monetary")
 
-    The three columns are unpivoted into one narrow column and summarised by
-    a grouped aggregate, one partial row per task per metric.
+
+def rfm_summary(rfm: DataFrame, cols=RFM_COLUMNS) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of each column in ``cols``.
+
+    The columns are unpivoted into one narrow column and summarised by a
+    grouped aggregate, one partial row per task per metric.  NULLs are left
+    out of their own column's figures only.
     """
-    long = rfm.select(F.inline(F.array(
-        F.struct(F.lit("recency").alias("metric"), F.col("recency").cast("double").alias("v")),
-        F.struct(F.lit("frequency").alias("metric"), F.col("frequency").cast("double").alias("v")),
-        F.struct(F.lit("monetary").alias("metric"), F.col("monetary").cast("double").alias("v")),
-    )))
+    long = rfm.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("v")) for c in cols])))
     return long.groupBy("metric").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),

@@ -125,13 +125,16 @@ def segment_names(labels: DataFrame) -> DataFrame:
         labels.select("segment").where(F.col("segment").isNotNull()).distinct(), "segment")
 
 
+def filter_segment(df: DataFrame, segment: str | None = None) -> DataFrame:
+    """Rows whose segment equals ``segment`` exactly, or all rows when it is None."""
+    return df if segment is None else df.where(F.col("segment") == F.lit(segment))
+
+
 def segment_members(customers: DataFrame, segment: str | None = None,
                     rules=DEFAULT_RULES) -> DataFrame:
     """Labelled customers of ``segment`` (all when None) with their key figures."""
-    labelled = customers.where(F.col("recency").isNotNull()).withColumn(
-        "segment", segment_expression(rules))
-    if segment is not None:
-        labelled = labelled.where(F.col("segment") == F.lit(segment))
+    labelled = filter_segment(customers.where(F.col("recency").isNotNull()).withColumn(
+        "segment", segment_expression(rules)), segment)
     return labelled.select("CustomerID", "segment", "recency", "frequency", "monetary",
                            "avg_basket_value", "product_variety", "country")
 
