@@ -41,12 +41,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  When the setting is absent (a local
-    session, a test) a fresh folder is created and registered, so lineage
-    cuts and streaming state still have somewhere to live.
+    Read from ``spark.checkpoint.dir``.  When the setting is absent in a
+    local session (a test, a laptop) a fresh folder is created and
+    registered; on a cluster a machine-local folder would not be shared, so
+    the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
