@@ -171,11 +171,12 @@ def cleaning_rule_counts(raw: DataFrame) -> DataFrame:
     partial aggregate folds them away.  Distinct passing keys are the kept
     rows and the remaining copies the repeats.
     """
-    typed = type_lines(raw).withColumn("reason", removal_reason())
+    typed = _typed_values(raw).withColumn("reason", removal_reason())
     passing = F.col("reason").isNull()
-    keyed = typed.select(
-        "reason", *[F.when(passing, F.col(c)).alias(c) for c in LINE_COLUMNS])
-    groups = keyed.groupBy("reason", *LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # The line total follows from quantity and price, so eight columns key a line.
+    keys = [c for c in LINE_COLUMNS if c != "total_price"]
+    keyed = typed.select("reason", *[F.when(passing, F.col(c)).alias(c) for c in keys])
+    groups = keyed.groupBy("reason", *keys).agg(F.count(F.lit(1)).alias("copies"))
     per_reason = groups.groupBy("reason").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("copies").alias("copies"))
     counted = per_reason.select(
@@ -200,9 +201,11 @@ def cleaning_rule_counts(raw: DataFrame) -> DataFrame:
 
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """Typed values of valid lines that occur two or more times, with their copies."""
-    typed = type_lines(raw).where(valid_line())
-    return (typed.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    typed = _typed_values(raw).where(valid_line())
+    keys = [c for c in LINE_COLUMNS if c != "total_price"]
+    groups = (typed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") >= 2))
+    return _with_total(groups).select(*LINE_COLUMNS, "copies")
 
 
 def parse_invoice_dates(raw: DataFrame) -> DataFrame:
