@@ -1,0 +1,2 @@
+"""Lazy DataFrame operators: cleaning, customer features, segments, reports,
+clusters and dashboard figures."""

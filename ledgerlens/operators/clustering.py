@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -255,11 +255,6 @@ def fit_clusters(scaled: DataFrame, k: int = K, seed: int = SEED,
             .orderBy("cluster"))
 
 
-def vectors_as_arrays(df: DataFrame, name: str) -> DataFrame:
-    """Replace an ML vector column by ``array<double>``."""
-    return df.withColumn(name, vector_to_array(name))
-
-
 # DuckDB statements of the model queries, over views invoice_lines and
 # cluster_centers.  Feature positions are spelled out one by one.
 def _duck_feature_rows() -> str:

@@ -1,0 +1 @@
+"""Incremental upkeep of the clean lines and reports with Structured Streaming."""
