@@ -57,8 +57,13 @@ def _reference_from(agg: DataFrame) -> DataFrame:
         (latest + F.make_dt_interval(hours=F.lit(24))).alias("reference_date")))
 
 
-def _customer_aggregates(clean: DataFrame) -> DataFrame:
-    """Numeric per-customer aggregates, all of them hash-aggregable."""
+def customer_aggregates(clean: DataFrame) -> DataFrame:
+    """Per-customer aggregates of the clean lines, one hash-based aggregate.
+
+    last and first dated time, distinct invoices, exact spend, quantity and
+    price sums, line count, distinct codes and the most frequent country.
+    Every feature table is derived from this one (small) table.
+    """
     return clean.groupBy(F.col("customer_id").alias("CustomerID")).agg(
         F.max("invoice_date").alias("last_ts"),
         F.min("invoice_date").alias("first_ts"),
@@ -87,7 +92,11 @@ def customer_table(clean: DataFrame, exact: bool = True) -> DataFrame:
     first and last dated lines (0 when undated); country = the text most of
     the customer's lines name (ties go to the smallest text).
     """
-    agg = _customer_aggregates(clean)
+    return features_from_aggregates(customer_aggregates(clean), exact)
+
+
+def features_from_aggregates(agg: DataFrame, exact: bool = True) -> DataFrame:
+    """The feature table of :func:`customer_table` from :func:`customer_aggregates`."""
     ref = _reference_from(agg)
     monetary = F.round(F.col("spend"), 2).cast(MONEY_TYPE)
     table = (
@@ -119,9 +128,13 @@ def customer_features(clean: DataFrame) -> DataFrame:
 def rfm_table(clean: DataFrame, exact: bool = False) -> DataFrame:
     """CustomerID, recency, frequency and monetary, as in the feature table.
 
-    Built from the numeric aggregate alone, so no country lookup is planned.
+    Unused aggregates (country, basket sums) are pruned from the plan.
     """
-    agg = _customer_aggregates(clean)
+    return rfm_from_aggregates(customer_aggregates(clean), exact)
+
+
+def rfm_from_aggregates(agg: DataFrame, exact: bool = False) -> DataFrame:
+    """The RFM table of :func:`rfm_table` from :func:`customer_aggregates`."""
     monetary = F.round(F.col("spend"), 2).cast(MONEY_TYPE)
     out = (
         agg.crossJoin(_reference_from(agg))
@@ -176,8 +189,13 @@ def extended_features(clean: DataFrame) -> DataFrame:
 
     purchase_spread_days is NULL for a customer without dated lines.
     """
+    return extended_from_aggregates(customer_aggregates(clean))
+
+
+def extended_from_aggregates(agg: DataFrame) -> DataFrame:
+    """The table of :func:`extended_features` from :func:`customer_aggregates`."""
     return (
-        _customer_aggregates(clean)
+        agg
         .select(
             "CustomerID",
             ratio_half_up(F.col("spend"), F.col("frequency"), 2).alias("avg_basket_value"),

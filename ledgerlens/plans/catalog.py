@@ -50,8 +50,17 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.clean_transactions(raw_lines(spark, tables_dir))
 
 
+def customer_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer aggregates, computed once and written as a table.
+
+    Feature tables, the reference time and every branch that reads customers
+    then read this small table instead of the raw lines.
+    """
+    return checkpointed(ft.customer_aggregates(clean(spark, tables_dir)))
+
+
 def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.customer_table(clean(spark, tables_dir), exact=True)
+    return ft.features_from_aggregates(customer_aggregates(spark, tables_dir), exact=True)
 
 
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +143,7 @@ def reference_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.rfm_table(clean(spark, tables_dir))
+    return ft.rfm_from_aggregates(customer_aggregates(spark, tables_dir))
 
 
 def rfm_as_of(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
@@ -142,15 +151,15 @@ def rfm_as_of(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> Dat
 
 
 def extended_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.extended_features(clean(spark, tables_dir))
+    return ft.extended_from_aggregates(customer_aggregates(spark, tables_dir))
 
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.customer_features(clean(spark, tables_dir))
+    return ft.features_from_aggregates(customer_aggregates(spark, tables_dir), exact=False)
 
 
 def rfm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.rfm_summary(ft.rfm_table(clean(spark, tables_dir)))
+    return ft.rfm_summary(ft.rfm_from_aggregates(customer_aggregates(spark, tables_dir)))
 
 
 # --- segments -------------------------------------------------------------
@@ -208,13 +217,11 @@ def monthly_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = clean(spark, tables_dir)
-    return sg.segment_monthly_revenue(lines, sg.segment_labels(ft.customer_table(lines)))
+    return sg.segment_monthly_revenue(clean(spark, tables_dir), labels(spark, tables_dir))
 
 
 def country_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = clean(spark, tables_dir)
-    return sg.country_segment_mix(lines, sg.segment_labels(ft.customer_table(lines)))
+    return sg.country_segment_mix(clean(spark, tables_dir), labels(spark, tables_dir))
 
 
 # --- reports --------------------------------------------------------------
@@ -266,7 +273,7 @@ def approx_country_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- model features and clusters ------------------------------------------
 
 def _labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checkpointed(customers(spark, tables_dir)).withColumn("segment", segment_expression())
+    return customers(spark, tables_dir).withColumn("segment", segment_expression())
 
 
 def _clustered_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,7 +290,7 @@ def feature_scaling_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ml.standardized_features(checkpointed(customers(spark, tables_dir)))
+    return ml.standardized_features(customers(spark, tables_dir))
 
 
 def assign_clusters_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,17 +318,17 @@ def cluster_cost_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refine_centroids_fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled = ml.standardize(ml.with_feature_vector(checkpointed(customers(spark, tables_dir))))
+    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
     return ml.refine_centers(scaled, centers(spark, tables_dir))
 
 
 def fit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled = ml.standardize(ml.with_feature_vector(checkpointed(customers(spark, tables_dir))))
+    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
     return ml.fit_clusters(scaled)
 
 
 def fitted_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled = ml.standardize(ml.with_feature_vector(checkpointed(customers(spark, tables_dir))))
+    scaled = ml.standardize(ml.with_feature_vector(customers(spark, tables_dir)))
     _, fitted = ml.fit_kmeans(scaled)
     return ml.cluster_profile(ml.assign_to_centers(scaled, fitted))
 
@@ -329,7 +336,7 @@ def fitted_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- dashboard ------------------------------------------------------------
 
 def metric_distribution(spark: SparkSession, tables_dir: str, metric: str = "monetary") -> DataFrame:
-    return ex.metric_distribution(checkpointed(labels(spark, tables_dir)), metric)
+    return ex.metric_distribution(labels(spark, tables_dir), metric)
 
 
 def approx_metric_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
