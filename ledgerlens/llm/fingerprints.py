@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+#: ASCII punctuation that may stand at the ends of a word.
+PUNCTUATION = b".,;:!?\"'()[]{}*_-"
 #: An odd multiplier, so that its powers have inverses modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
@@ -18,10 +20,15 @@ class WordHashes(dict):
 
     LIMIT = 500_000
 
+    def __init__(self, strip: bytes | None = None) -> None:
+        """``strip``: characters to leave out at both ends of a word."""
+        self._strip = strip
+
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        bare = word.strip(self._strip) if self._strip else word
+        self[word] = value = xxhash.xxh3_64_intdigest(bare)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
@@ -62,6 +69,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order (sorts in place)."""
+    values.sort()
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Mask of the values that occur in ``ordered``, a sorted array that is not empty."""
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def text_bytes(column: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text; NULL is empty."""
     for value in column.cast(pa.large_binary()):
@@ -83,3 +103,30 @@ def record_batches(columns: dict[str, np.ndarray], schema: pa.Schema,
     for at in range(0, size, rows):
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns[f.name][at:at + rows], f.type) for f in schema], schema=schema)
+
+
+def lower_ascii_words(text: bytes) -> list[bytes]:
+    """Words of a text with A-Z in lower case; other letters stay as they are."""
+    return text.lower().split()
+
+
+class Shingles:
+    """The distinct runs of ``size`` consecutive words of a text, as sorted 64-bit hashes.
+
+    A text with fewer words has one shingle, all its words; one without words has none.
+    With ``bare``, punctuation at the ends of words does not count.
+    """
+
+    def __init__(self, size: int, bare: bool = False) -> None:
+        self._size, self._powers = size, Powers()
+        self._table = WordHashes(PUNCTUATION if bare else None)
+
+    def in_order(self, words: list[bytes]) -> np.ndarray:
+        if not words:
+            return np.zeros(0, np.uint64)
+        at = np.arange(max(1, len(words) - self._size + 1))
+        end = np.minimum(at + self._size, len(words))
+        return mix(Rolling(self._table.of(words), self._powers).of(at, end))
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return distinct(self.in_order(words))

@@ -5,9 +5,22 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parqu
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import substring_dedup as passages
+from ledgerlens.llm import (
+    decontamination,
+    html_text,
+    mixing,
+    near_dedup,
+    quality_rules,
+    substring_dedup,
+    toxicity,
+    warc,
+)
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import table_path
 
 
@@ -17,4 +30,42 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document repeats from earlier ones in windows of 50 words."""
-    return passages.passage_report(_table(spark, tables_dir, "documents"))
+    return substring_dedup.passage_report(_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document and its toxic passages."""
+    return toxicity.toxicity_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of the sources at target weights takes from each document."""
+    return mixing.mix_report(_table(spark, tables_dir, "documents"))
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the line-first quality rules for each document."""
+    return quality_rules.line_report(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.text_report(_table(spark, tables_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    return decontamination.contaminated(_table(spark, tables_dir, "documents"),
+                                        _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages written as WARC archives under the checkpoint folder and read back."""
+    path = os.path.join(checkpoint_root(spark), f"warc-{uuid.uuid4().hex}")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    return warc.archive_report(spark, path)
