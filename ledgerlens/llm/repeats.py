@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.fingerprints import mix, record_batches
@@ -30,11 +30,16 @@ PLACES_DDL = ("anchor long, context long, doc_id long, text_key long, start int,
               "settled boolean")
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart the few texts that may share an id; small, as every place carries it."""
+    return F.pmod(F.xxhash64(text), F.lit(1 << 24))
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """Id and text of the rows that can be compared, with a hash that tells apart rows
     which share an id but not the text.  Rows without an id or a text are left out."""
     return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-            .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"))
+            .select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"), "text"))
 
 
 class Places:
@@ -96,7 +101,7 @@ def judged_anchors(places: DataFrame) -> DataFrame:
             .withColumn("first", F.min("doc_id").over(contexts))
             .withColumn("settled", F.col("settled") | (F.col("first") < F.col("doc_id")))
             .where("settled OR several")
-            .select("doc_id", "text_key", "start", "end", "settled"))
+            .select("doc_id", "text_key", "start", "end", "settled", "anchor"))
 
 
 def judged_windows(places: DataFrame) -> DataFrame:
@@ -107,10 +112,10 @@ def judged_windows(places: DataFrame) -> DataFrame:
             .select("doc_id", "text_key", "start", "end"))
 
 
-def by_document(spans: DataFrame) -> DataFrame:
+def by_document(spans: DataFrame, *more: str) -> DataFrame:
     """One row per document with its spans; there are fewer than the text has places."""
     return (spans.groupBy("doc_id", "text_key")
-            .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+            .agg(F.collect_list(F.struct("start", "end", *more)).alias("spans")))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     found = by_document(spans).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
                                       F.col("spans").alias("_spans"))
     return docs.join(found, (docs["doc_id"].cast("long") == found["_id"])
-                     & (F.xxhash64(docs["text"]) == found["_key"]), "left").drop("_id", "_key")
+                     & (text_key(docs["text"]) == found["_key"]), "left").drop("_id", "_key")
 
 
 def span_arrays(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:

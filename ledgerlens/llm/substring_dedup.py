@@ -142,7 +142,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                .select("doc_id", "text_key", "text", "spans")
                .mapInArrow(_window_places(window), repeats.PLACES_DDL))
     found = stored(repeats.judged_windows(windows), "passage-windows")
-    return judged.where("settled").drop("settled").unionByName(found)
+    return judged.where("settled").drop("settled", "anchor").unionByName(found)
 
 
 def _without_words(text: bytes, gone: np.ndarray) -> bytes:
