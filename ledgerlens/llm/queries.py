@@ -11,11 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import (
+    byte_dedup,
     decontamination,
     html_text,
     mixing,
     near_dedup,
     quality_rules,
+    recurrent_lm,
     substring_dedup,
     toxicity,
     warc,
@@ -33,6 +35,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return substring_dedup.passage_report(_table(spark, tables_dir, "documents"))
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes that each document repeats from earlier ones in strings of 50 bytes."""
+    return byte_dedup.string_report(_table(spark, tables_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each document under a recurrent language model of nine tenths of them."""
+    return recurrent_lm.document_scores(_table(spark, tables_dir, "documents"))
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document and its toxic passages."""
     return toxicity.toxicity_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
