@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.fingerprints import PUNCTUATION, text_bytes
-from ledgerlens.llm.tables import crc_remainder
+from ledgerlens.llm.fingerprints import PUNCTUATION, Shingles, lower_ascii_words, text_bytes
+from ledgerlens.llm.tables import crc_remainder, stored
 
 #: Lengths in bytes of the word beginnings that stand for words too rare to judge.
 BEGINNINGS = (12, 9, 7, 6, 5, 4)
@@ -97,6 +97,9 @@ def _evidence(tokens: list[bytes], table: _Scores, model: ToxicityModel):
     at = np.flatnonzero(scores)
     if not len(at):
         return [], 0.0
+    # A word that a text repeats tells no more the second time.
+    seen: set[bytes] = set()
+    at = np.array([i for i in at.tolist() if not (tokens[i] in seen or seen.add(tokens[i]))])
     chance = math.log(len(tokens) + 1)
     strong = [(s, e, x) for s, e, x in segments(at, scores[at], model.other)
               if model.decay * x > chance * 0.5]
@@ -106,7 +109,16 @@ def _evidence(tokens: list[bytes], table: _Scores, model: ToxicityModel):
 
 
 def _probability(strength, model: ToxicityModel):
-    return 1 / (1 + np.exp(-np.clip(model.slope * strength + model.shift, -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(model.slope * np.log1p(strength) + model.shift, -30, 30)))
+
+
+def _with_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A key that most near copies of one text share, so that they count about once."""
+    shingles = Shingles(4)
+    for batch in batches:
+        own = [shingles.of(lower_ascii_words(t)) for t in text_bytes(batch.column(0))]
+        origin = np.array([s[0] if len(s) else 0 for s in own], np.uint64).view(np.int64)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(origin)], names=["text", "toxic", "origin"])
 
 
 def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,19 +134,21 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_words: int = 20_000,
-        certainty: float = 4.0) -> ToxicityModel:
+        certainty: float = 2.5) -> ToxicityModel:
     """Learn from labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``max_labelled`` labelled rows are used, picked by a hash of their id, and at
     most ``max_words`` words keep a score, those whose odds differ by the most
-    standard errors, ``certainty`` at least.  Without labels of both kinds no word
+    standard errors, ``certainty`` at least.  Near copies count about once.  Without labels of both kinds no word
     has a score.
     """
     some = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
             .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    known = (docs.select("doc_id", "text").where("text IS NOT NULL")
-             .join(F.broadcast(some), "doc_id").select("text", "toxic"))
+    known = stored(docs.select("doc_id", "text").where("text IS NOT NULL")
+                   .join(F.broadcast(some), "doc_id").select("text", "toxic")
+                   .mapInArrow(_with_origin, "text string, toxic int, origin long")
+                   .dropDuplicates(["origin"]).select("text", "toxic"), "labelled-texts")
     words = (known.mapInArrow(_word_documents, "word binary, clean long, toxic long")
              .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -152,10 +166,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_word
                .withColumn("errors", F.col("score") / error).where(F.col("errors") >= certainty)
                .orderBy(F.desc("errors"), "word").limit(max_words).collect())
     scores = {bytes(r.word): r.score for r in telling}
-    # Chance segments decay so that one token's expected exponential score is 1.
+    # The scores of clean text must fall on average, or its segments would grow without end.
     rates = [(r.score, (r.clean + 0.5) / (clean_docs * 100.0)) for r in telling]
+    other = -0.05 - 2 * sum(p * s for s, p in rates)
+    # Chance segments decay so that one token's expected exponential score is 1.
     low, high = 1e-3, 20.0
-    other = -0.05
     for _ in range(60):
         mid = (low + high) / 2
         rest = max(0.0, 1 - sum(p for _, p in rates))
@@ -179,13 +194,13 @@ def _strengths(model: ToxicityModel):
 
 
 def _calibrated(model: ToxicityModel, x: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Logistic curve over the strength, by Newton steps with a small ridge."""
-    features, weights = np.column_stack([x, np.ones(len(x))]), np.array([1.0, -2.0])
+    """Logistic curve over the logarithm of the strength, by Newton steps with a small ridge."""
+    features, weights = np.column_stack([np.log1p(x), np.ones(len(x))]), np.array([1.0, -2.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
         slope = features.T @ (toxic - p) - 0.01 * weights
         bend = (features * (p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(2)
-        weights = weights + np.clip(np.linalg.solve(bend, slope), -2, 2)
+        weights = weights + np.clip(np.linalg.solve(bend, slope), -0.5, 0.5)
     return ToxicityModel(model.words, model.other, model.decay, float(max(weights[0], 1e-6)), float(weights[1]))
 
 
