@@ -29,7 +29,7 @@ _SLOTS = 1 << 22
 
 
 def _words(text: bytes) -> list[bytes]:
-    return (text.lower() if text.isascii() else text.decode().lower().encode()).split()
+    return (text.lower() if text.isascii() else text.decode().casefold().encode()).split()
 
 
 class ItemIndex:
