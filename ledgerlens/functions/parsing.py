@@ -10,19 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal types for typed amounts.  Quantities are whole units in
-# practice (written ``6`` or ``6.0``); prices are pounds with up to four
-# places (``0.001`` occurs).  Their product is exact in DECIMAL(25,7), and
-# sums of it stay exact far beyond any realistic revenue.
-QUANTITY_TYPE = "decimal(12,3)"
-PRICE_TYPE = "decimal(12,4)"
+# Exact decimal types for typed amounts, wide enough that no amount a shop
+# could export is rounded or lost: a bulk quantity in the billions is still
+# told apart as too large, and a price far below a penny stays positive.  The
+# product is exact in DECIMAL(33,10), and so are sums of it.
+QUANTITY_TYPE = "decimal(16,4)"
+PRICE_TYPE = "decimal(16,6)"
 
 # Accepted invoice-time formats, tried in this order.  The last one is an
 # ISO-8601 date or date-time; a bare date means midnight.
 DATE_FORMATS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss", "iso")
 
-# Text shaped like an ISO-8601 date, optionally with a time of day.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+# Text shaped like an ISO-8601 date, optionally with a time of day, and that
+# with a zone: ``Z`` or an offset such as ``+01:00``.
+ISO_PATTERN = (r"^\d{4}-\d{2}-\d{2}"
+               r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$")
 
 
 def parse_amount(text: Column, data_type: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Wide enough for any sum of line totals while leaving room for the scaling
 # below without Spark trimming decimal places.
-_EXACT = "decimal(30,8)"
+_EXACT = "decimal(32,10)"
 
 
 def round_half_up(value: Column, places: int) -> Column:

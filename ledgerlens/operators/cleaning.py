@@ -119,6 +119,23 @@ def clean_transactions(raw: DataFrame, cancellation_prefix: str = CANCELLATION_P
     return _with_total(valid.dropDuplicates())
 
 
+def sold_and_cancelled(raw: DataFrame, cancellation_prefix: str = CANCELLATION_PREFIX,
+                       max_quantity: int = MAX_QUANTITY) -> DataFrame:
+    """The clean lines together with the cancelled ones, told apart by ``cancelled``.
+
+    A cancelled line has a customer, an invoice number with the cancellation
+    prefix, a negative quantity above ``-max_quantity`` and a positive price.
+    Lines equal in all nine typed columns collapse to one.
+    """
+    q, customer = F.col("quantity"), F.col("customer_id")
+    cancelled = (customer.isNotNull() & (F.trim(customer) != "")
+                 & F.col("invoice_no").startswith(cancellation_prefix)
+                 & (q < 0) & (q > -max_quantity) & (F.col("unit_price") > 0))
+    kept = _typed_values(raw).where(valid_line(cancellation_prefix, max_quantity) | cancelled)
+    return (_with_total(kept.dropDuplicates())
+            .withColumn("cancelled", F.col("invoice_no").startswith(cancellation_prefix)))
+
+
 NO_CLEAN_LINES = "no invoice line survives cleaning"
 
 
@@ -248,11 +265,11 @@ DUCK_INVOICE_TIME_SQL = (
 
 TYPED_LINES_SQL = f"""
 SELECT invoice_no, stock_code, description,
-       TRY_CAST(trim(quantity) AS DECIMAL(12,3)) AS quantity,
+       TRY_CAST(trim(quantity) AS DECIMAL(16,4)) AS quantity,
        {DUCK_INVOICE_TIME_SQL} AS invoice_date,
-       TRY_CAST(trim(unit_price) AS DECIMAL(12,4)) AS unit_price,
+       TRY_CAST(trim(unit_price) AS DECIMAL(16,6)) AS unit_price,
        customer_id, country,
-       TRY_CAST(trim(quantity) AS DECIMAL(12,3)) * TRY_CAST(trim(unit_price) AS DECIMAL(12,4))
+       TRY_CAST(trim(quantity) AS DECIMAL(16,4)) * TRY_CAST(trim(unit_price) AS DECIMAL(16,6))
          AS total_price
 FROM invoice_lines
 """

@@ -31,7 +31,6 @@ from ledgerlens.sources import (
     read_segment_rules,
     table_path,
 )
-from ledgerlens.sources.invoice_lines import spread_small_input
 
 # Example moments used when no snapshot time is given.
 SNAPSHOT_AS_OF = "2024-07-01 00:00:00"
@@ -43,7 +42,7 @@ TRANSITION_TO = "2024-07-01 00:00:00"
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_small_input(read_invoice_lines(spark, table_path(tables_dir, "invoice_lines")))
+    return read_invoice_lines(spark, table_path(tables_dir, "invoice_lines"))
 
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,6 +245,10 @@ def top_products(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFram
     return rp.top_products(clean(spark, tables_dir), n)
 
 
+def cancellation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.cancellation_rates(cl.sold_and_cancelled(raw_lines(spark, tables_dir)))
+
+
 def codes_with_many_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.codes_with_many_descriptions(clean(spark, tables_dir))
 
@@ -381,7 +384,7 @@ def reload_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_insights(spark: SparkSession, tables_dir: str,
-                 query: str = "segment_revenue_share") -> DataFrame:
+                 query: str = "repeat_purchases") -> DataFrame:
     lines = clean(spark, tables_dir)
     labelled = ml.customer_segments(ml.clustered_customers(
         _labelled_customers(spark, tables_dir), centers(spark, tables_dir)))

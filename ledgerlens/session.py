@@ -10,22 +10,23 @@ UTC = "UTC"
 
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     Invoice times are interpreted in UTC, adaptive execution is on so shuffle
     widths and skewed joins are re-planned at run time, and the web UI is off.
+    The number of shuffle partitions is the cluster's own unless one is given.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.session.timeZone", UTC)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
-    for key, value in (extra or {}).items():
+    width = {} if shuffle_partitions is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    for key, value in (width | (extra or {})).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

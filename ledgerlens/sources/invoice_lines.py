@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column names of the export, in file order.
@@ -33,37 +32,23 @@ def _format_of(path: str, fmt: str | None) -> str:
 
 
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str | None = None,
-                       encoding: str = EXPORT_ENCODING) -> DataFrame:
+                       encoding: str = EXPORT_ENCODING, multi_line: bool = True) -> DataFrame:
     """Read the raw export with an explicit all-text schema, inferring nothing.
 
     Parquet is read with :data:`RAW_SCHEMA`; a headed CSV export (``fmt='csv'``
     or a ``.csv`` path) is read as ISO-8859-1 with RFC 4180 quoting, so a
     field holding commas, line breaks or doubled quotes is one value.  No row
-    is dropped, trimmed or changed.
+    is dropped, trimmed or changed.  An export without line breaks inside fields
+    can be read with ``multi_line=False``, which lets many tasks share one large file.
     """
     reader = spark.read.schema(RAW_SCHEMA)
     if _format_of(path, fmt) == "csv":
         return (reader.option("header", True).option("encoding", encoding)
-                .option("quote", '"').option("escape", '"').option("multiLine", True)
+                .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
                 .option("mode", "PERMISSIVE").csv(path))
     return reader.parquet(path)
 
 
-def spread_small_input(df: DataFrame, target: int | None = None) -> DataFrame:
-    """Spread a scan with fewer partitions than cores over ``target`` partitions.
-
-    A single large file stored as one row group is read by one task, and all
-    the per-line typing would run there.  Rows are hashed on their position
-    in the scan, which is deterministic per input split, so a retried task
-    sends every row to the same place; identical repeated rows still spread
-    evenly.  Inputs that already have enough partitions are returned as is.
-    """
-    want = target or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, F.monotonically_increasing_id())
-
-
 def read_segment_rules(spark: SparkSession, path: str) -> DataFrame:
     """The ordered segment-rule sets (``rule_set``, ``rule_order``, label, bounds)."""
     return spark.read.parquet(path)

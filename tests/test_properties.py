@@ -10,7 +10,6 @@ from ledgerlens.functions.rounding import ratio_half_up
 from ledgerlens.operators import cleaning as cl
 from ledgerlens.operators import features as ft
 from ledgerlens.sources import read_invoice_lines, table_path
-from ledgerlens.sources.invoice_lines import spread_small_input
 
 
 def _expected(num: Decimal, den: int, places: int):
@@ -45,18 +44,6 @@ def test_customer_features_ignore_input_partitioning(spark):
     assert normalize([tuple(r) for r in a]) == normalize([tuple(r) for r in b])
 
 
-def test_spread_is_deterministic_and_skips_wide_inputs(spark):
-    raw = read_invoice_lines(spark, table_path(data_dir("sf0.001"), "invoice_lines"))
-    wide = raw.repartition(16)
-    assert spread_small_input(wide, 8) is wide
-    spread = spread_small_input(raw.coalesce(1), 8)
-    assert spread.rdd.getNumPartitions() == 8
-    first = spread.select(F.spark_partition_id().alias("p"), "invoice_no", "stock_code").collect()
-    again = spread.select(F.spark_partition_id().alias("p"), "invoice_no", "stock_code").collect()
-    assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
-    assert spread.count() == raw.count()
-
-
 def test_cleaning_is_idempotent(spark):
     raw = read_invoice_lines(spark, table_path(data_dir("odd"), "invoice_lines"))
     once = cl.clean_transactions(raw)
