@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.clustering import CUSTOMER_SEGMENTS_FIXED_SQL
 from ledgerlens.operators.segments import SEGMENT_BASE_SQL, filter_segment
+from ledgerlens.session import checkpointed
 
 METRICS = ("monetary", "recency", "frequency")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -30,8 +31,8 @@ def value_ranks(df: DataFrame, group: str, value: str, buckets: int = BUCKETS) -
     ``below`` to ``below + copies - 1``.  Meant for few groups (segments):
     the bucket bounds of every group are gathered and broadcast.
     """
-    hist = (df.where(F.col(value).isNotNull())
-            .groupBy(group, value).agg(F.count(F.lit(1)).alias("copies")))
+    hist = checkpointed(df.where(F.col(value).isNotNull())
+                        .groupBy(group, value).agg(F.count(F.lit(1)).alias("copies")))
     cuts = [(i + 1) / buckets for i in range(buckets - 1)]
     # Bucket bounds are fixed once (groups x buckets numbers), so every
     # branch below buckets the values alike even if a stage is recomputed.

@@ -57,8 +57,19 @@ def _reference_from(agg: DataFrame) -> DataFrame:
         (latest + F.make_dt_interval(hours=F.lit(24))).alias("reference_date")))
 
 
+def rfm_aggregates(lines: DataFrame) -> DataFrame:
+    """Last dated time, distinct invoices and exact spend per customer.
+
+    ``lines`` are clean lines, or invoice totals, which give the same figures.
+    """
+    return lines.groupBy(F.col("customer_id").alias("CustomerID")).agg(
+        F.max("invoice_date").alias("last_ts"),
+        F.count_distinct("invoice_no").alias("frequency"),
+        F.sum("total_price").alias("spend"))
+
+
 def customer_aggregates(clean: DataFrame) -> DataFrame:
-    """Per-customer aggregates of the clean lines, one hash-based aggregate.
+    """Per-customer aggregates of the clean lines, in one pass.
 
     last and first dated time, distinct invoices, exact spend, quantity and
     price sums, line count, distinct codes and the most frequent country.
@@ -125,16 +136,13 @@ def customer_features(clean: DataFrame) -> DataFrame:
     return customer_table(clean, exact=False)
 
 
-def rfm_table(clean: DataFrame, exact: bool = False) -> DataFrame:
-    """CustomerID, recency, frequency and monetary, as in the feature table.
-
-    Unused aggregates (country, basket sums) are pruned from the plan.
-    """
-    return rfm_from_aggregates(customer_aggregates(clean), exact)
+def rfm_table(lines: DataFrame, exact: bool = False) -> DataFrame:
+    """CustomerID, recency, frequency and monetary, as in the feature table."""
+    return rfm_from_aggregates(rfm_aggregates(lines), exact)
 
 
 def rfm_from_aggregates(agg: DataFrame, exact: bool = False) -> DataFrame:
-    """The RFM table of :func:`rfm_table` from :func:`customer_aggregates`."""
+    """The RFM table of :func:`rfm_table` from :func:`rfm_aggregates`."""
     monetary = F.round(F.col("spend"), 2).cast(MONEY_TYPE)
     out = (
         agg.crossJoin(_reference_from(agg))

@@ -2,8 +2,10 @@
 
 A tables folder holds ``invoice_lines.parquet`` (the raw export),
 ``segment_rules.parquet`` and ``cluster_centers.parquet``.  Each function
-reads what it needs, composes the operators lazily and returns the result
-DataFrame; nothing is collected.  Invoice times are read in UTC.
+reads what it needs, composes the operators and returns the result DataFrame.
+Where several branches of a query read the same per-customer or per-invoice
+figures, those are computed when the function is called and written as a table
+under ``spark.checkpoint.dir``.  Invoice times are read in UTC.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import segment_expression
+from ledgerlens.operators import baskets as bk
 from ledgerlens.operators import cleaning as cl
 from ledgerlens.operators import clustering as ml
 from ledgerlens.operators import explore as ex
@@ -23,7 +26,7 @@ from ledgerlens.operators import reports as rp
 from ledgerlens.operators import segments as sg
 from ledgerlens.plans import insights
 from ledgerlens.plans.segmentation_job import run_segmentation_job
-from ledgerlens.session import checkpoint_root, use_utc
+from ledgerlens.session import checkpoint_root, checkpointed, use_utc
 from ledgerlens.sources import reports as io
 from ledgerlens.sources import (
     read_cluster_centers,
@@ -62,24 +65,22 @@ def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.features_from_aggregates(customer_aggregates(spark, tables_dir), exact=True)
 
 
+def rfm(spark: SparkSession, tables_dir: str, exact: bool = True) -> DataFrame:
+    """Recency, frequency and spend, without the other customer figures."""
+    return ft.rfm_from_aggregates(checkpointed(ft.rfm_aggregates(clean(spark, tables_dir))), exact)
+
+
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sg.segment_labels(customers(spark, tables_dir))
+    return sg.segment_labels(rfm(spark, tables_dir))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, written as a table in the shared checkpoint folder.
+def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice totals, written once for the reports that read them several times."""
+    return checkpointed(bk.invoice_totals(clean(spark, tables_dir)))
 
-    Used for the per-customer table when many branches of one query read it
-    (scaling statistics and rows, quantile passes): every branch then reads
-    the written table (with column pruning) instead of re-deriving it from
-    the raw lines, and a lost executor does not send the job back to the raw
-    scan.  One job computes and writes it, unlike an eager RDD checkpoint,
-    which computes the data twice unless it is also cached.
-    """
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+def _labels_of(totals: DataFrame) -> DataFrame:
+    return sg.segment_labels(ft.rfm_table(totals, exact=True))
 
 
 def rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def reference_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.rfm_from_aggregates(customer_aggregates(spark, tables_dir))
+    return rfm(spark, tables_dir, exact=False)
 
 
 def rfm_as_of(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
@@ -158,7 +159,7 @@ def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.rfm_summary(ft.rfm_from_aggregates(customer_aggregates(spark, tables_dir)))
+    return ft.rfm_summary(rfm(spark, tables_dir, exact=False))
 
 
 # --- segments -------------------------------------------------------------
@@ -212,15 +213,17 @@ def segment_transitions(spark: SparkSession, tables_dir: str, from_date=TRANSITI
 
 
 def monthly_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sg.monthly_segment_counts(clean(spark, tables_dir))
+    return sg.monthly_segment_counts(invoice_totals(spark, tables_dir))
 
 
 def segment_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sg.segment_monthly_revenue(clean(spark, tables_dir), labels(spark, tables_dir))
+    totals = invoice_totals(spark, tables_dir)
+    return sg.segment_monthly_revenue(totals, _labels_of(totals))
 
 
 def country_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sg.country_segment_mix(clean(spark, tables_dir), labels(spark, tables_dir))
+    totals = invoice_totals(spark, tables_dir)
+    return sg.country_segment_mix(totals, _labels_of(totals))
 
 
 # --- reports --------------------------------------------------------------
@@ -258,11 +261,15 @@ def multi_country_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = checkpointed(clean(spark, tables_dir))
-    table = ft.customer_table(lines)
+    totals = invoice_totals(spark, tables_dir)
     return rp.revenue_totals_check(
-        lines, rp.monthly_revenue(lines), rp.country_revenue(lines),
-        sg.segment_summary(sg.segment_labels(table)), table)
+        totals, rp.monthly_revenue(totals), rp.country_revenue(totals),
+        sg.segment_summary(_labels_of(totals)), ft.rfm_table(totals))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    totals = invoice_totals(spark, tables_dir)
+    return bk.basket_size_distribution(totals, _labels_of(totals))
 
 
 def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

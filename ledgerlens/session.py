@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -55,3 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, written as a new table under ``spark.checkpoint.dir``.
+
+    For small tables that many branches of one query read: each branch then
+    reads the written table instead of deriving it again from the raw lines,
+    and a lost executor does not send the job back to the raw scan.  Unlike an
+    eager RDD checkpoint, one job computes and writes it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

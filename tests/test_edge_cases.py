@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from ledgerlens.operators import baskets as bk
 from ledgerlens.operators import cleaning as cl
 from ledgerlens.operators import features as ft
 from ledgerlens.operators import reports as rp
@@ -127,3 +128,25 @@ def test_reference_date_fails_without_valid_dates(spark, scratch):
     raw = read_invoice_lines(spark, _write(scratch, [LINES[14]]))
     with pytest.raises(Exception, match="no clean invoice line has a valid date"):
         ft.reference_date(cl.clean_transactions(raw)).collect()
+
+
+def test_totals_reconcile_from_invoice_totals(raw):
+    totals = bk.invoice_totals(cl.clean_transactions(raw))
+    rfm = ft.rfm_table(totals)
+    row = rp.revenue_totals_check(
+        totals, rp.monthly_revenue(totals), rp.country_revenue(totals),
+        sg.segment_summary(sg.segment_labels(ft.rfm_table(totals, exact=True))), rfm).first()
+    assert row.asDict() == {
+        "line_total": 1574.0, "monthly_total": 1574.0, "country_total": 1574.0,
+        "segment_total": 1564.0, "customers": 4, "segment_customers": 3, "country_customers": 6}
+
+
+def test_basket_sizes(raw):
+    totals = bk.invoice_totals(cl.clean_transactions(raw))
+    labels = sg.segment_labels(ft.rfm_table(totals, exact=True))
+    rows = {tuple(r) for r in bk.basket_size_distribution(totals, labels).collect()}
+    assert rows == {
+        ("2010-12", "Champion", 1, 2.0, 2.0, 2.0, 35.0, 35.0, 35.0),
+        ("2011-12", "Champion", 1, 1.0, 1.0, 1.0, 500.0, 500.0, 500.0),
+        ("2011-06", "At-Risk Customer", 1, 1.0, 1.0, 1.0, 999.0, 999.0, 999.0),
+        ("2011-11", "New / One-Time", 1, 1.0, 1.0, 1.0, 30.0, 30.0, 30.0)}
