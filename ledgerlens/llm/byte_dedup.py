@@ -79,7 +79,8 @@ def _anchor_places(window: int):
             at, doc, begin, end = at[inside], doc[inside], begin[inside], end[inside]
             left, right = np.maximum(begin, at - reach), np.minimum(end, at + window)
             context = rolling.of(left, right) ^ mix((at - left).astype(np.uint64) + np.uint64(1))
-            yield from found.add(rolling.of(at, at + size), context, rows[doc, 0], rows[doc, 1],
+            # 48 bits tell anchors apart well enough, as contexts and windows decide.
+            yield from found.add(rolling.of(at, at + size) >> np.uint64(16), context, rows[doc, 0], rows[doc, 1],
                                  left - begin, right - begin)
         yield from found.flush()
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.fingerprints import mix, record_batches
 
 PLACES = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("doc_id", pa.int64()),
-                    ("text_key", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
+                    ("text_key", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
                     ("settled", pa.bool_())])
-PLACES_DDL = ("anchor long, context long, doc_id long, text_key long, start int, end int, "
+PLACES_DDL = ("anchor long, context long, doc_id long, text_key long, start int, size int, "
               "settled boolean")
 
 
@@ -67,13 +67,14 @@ class Places:
         new = np.ones(len(doc), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])
         later = doc > doc[new][np.cumsum(new) - 1]
-        names = ("anchor", "context", "doc_id", "text_key", "start", "end")
-        first = dict(zip(names, (x[~later] for x in (anchor, context, doc, key, start, end))))
+        # Nearly all contexts have one size, which compresses far better than their ends.
+        names = ("anchor", "context", "doc_id", "text_key", "start", "size")
+        first = dict(zip(names, (x[~later] for x in (anchor, context, doc, key, start, end - start))))
         yield from record_batches(first | {"settled": np.zeros(int((~later).sum()), bool)}, PLACES)
         doc, key, start, end = merged(doc[later], key[later], start[later], end[later])
         own = mix(doc.view(np.uint64) ^ mix(start.astype(np.uint64))).view(np.int64)
         yield from record_batches(
-            dict(zip(names, (own, own, doc, key, start, end))) | {"settled": np.ones(len(doc), bool)},
+            dict(zip(names, (own, own, doc, key, start, end - start))) | {"settled": np.ones(len(doc), bool)},
             PLACES)
 
 
@@ -101,7 +102,7 @@ def judged_anchors(places: DataFrame) -> DataFrame:
             .withColumn("first", F.min("doc_id").over(contexts))
             .withColumn("settled", F.col("settled") | (F.col("first") < F.col("doc_id")))
             .where("settled OR several")
-            .select("doc_id", "text_key", "start", "end", "settled", "anchor"))
+            .select("doc_id", "text_key", "start", F.expr("start + size").alias("end"), "settled", "anchor"))
 
 
 def judged_windows(places: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def judged_windows(places: DataFrame) -> DataFrame:
     same = Window.partitionBy("anchor", "context")
     return (places.withColumn("first", F.min("doc_id").over(same))
             .where(F.col("settled") | (F.col("first") < F.col("doc_id")))
-            .select("doc_id", "text_key", "start", "end"))
+            .select("doc_id", "text_key", "start", F.expr("start + size").alias("end")))
 
 
 def by_document(spans: DataFrame, *more: str) -> DataFrame:
