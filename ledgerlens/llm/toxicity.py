@@ -2,7 +2,7 @@
 
 A token scores the logarithm of how much likelier it is in toxic documents
 than in clean ones.  A Dirichlet prior, shaped like the words of both classes together, keeps rare
-words near zero, and only words whose odds clearly differ keep their score.  A rare
+words near zero, and only words whose toxic share chance does not explain keep their score.  A rare
 word scores as its beginning does, which many words may share.  All others lower a passage a little.  One scan over a text finds every segment
 that cannot be extended without loss.
 
@@ -133,14 +133,42 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["word", "clean", "toxic"])
 
 
+def _score_counts(scores: dict[bytes, float]):
+    """How many tokens have each score; a word that its text repeats has none the second time."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _Scores(scores)
+        for batch in batches:
+            counts = Counter()
+            for tokens in map(bytes.split, text_bytes(batch.column(0))):
+                own = set(tokens)
+                counts.update(table[t] for t in own)
+                counts[0.0] += len(tokens) - len(own)
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.float64()), pa.array(counts.values(), pa.int64())],
+                                             names=["score", "tokens"])
+    return count
+
+
+def _certainty(judged: DataFrame, false_share: float) -> float:
+    """Least number of standard errors at which chance explains only ``false_share`` of the words."""
+    tenths = (judged.groupBy(F.floor(F.least(F.greatest("errors", F.lit(0.0)), F.lit(20.0)) * 10).alias("tenth"))
+              .count().orderBy(F.desc("tenth")).collect())
+    tried, found, best = sum(r["count"] for r in tenths), 0, 20.0
+    for r in tenths:
+        found += r["count"]
+        if tried * math.erfc(r.tenth / 10 / math.sqrt(2)) / 2 <= false_share * found:
+            best = r.tenth / 10
+    return best
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_words: int = 20_000,
-        certainty: float = 2.5) -> ToxicityModel:
+        false_share: float = 0.05, least_odds: float = 1.0) -> ToxicityModel:
     """Learn from labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``max_labelled`` labelled rows are used, picked by a hash of their id, and at
-    most ``max_words`` words keep a score, those whose odds differ by the most
-    standard errors, ``certainty`` at least.  Near copies count about once.  Without labels of both kinds no word
-    has a score.
+    most ``max_words`` words keep a score, those whose odds differ by the most standard errors.
+    The number of errors asked for grows with the vocabulary, so that chance explains about
+    ``false_share`` of these words, and their log-odds are ``least_odds`` or more.
+    Near copies count about once.  Without labels of both kinds no word has a score.
     """
     some = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
             .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -161,13 +189,24 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_word
     def odds(count: str, size: int):
         return F.log((F.col(count) + prior) / (F.lit(float(size + 10)) - F.col(count) + 0.01))
 
-    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    telling = (words.withColumn("score", odds("toxic", toxic_docs) - odds("clean", clean_docs))
-               .withColumn("errors", F.col("score") / error).where(F.col("errors") >= certainty)
+    # Likelihood ratio of a word's toxic share against that of all documents, as standard errors.
+    both, share = F.col("clean") + F.col("toxic"), toxic_docs / (clean_docs + toxic_docs)
+
+    def surprise(count: str, expected: float):
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / (both * expected))).otherwise(0.0)
+
+    errors = F.signum(F.col("toxic") - both * share) * F.sqrt(
+        2 * F.greatest(surprise("toxic", share) + surprise("clean", 1 - share), F.lit(0.0)))
+    judged = stored(words.withColumn("score", odds("toxic", toxic_docs) - odds("clean", clean_docs))
+                    .withColumn("errors", errors).select("word", "score", "errors"), "word-odds")
+    telling = (judged.where((F.col("errors") >= _certainty(judged, false_share)) & (F.col("score") >= least_odds))
                .orderBy(F.desc("errors"), "word").limit(max_words).collect())
     scores = {bytes(r.word): r.score for r in telling}
     # The scores of clean text must fall on average, or its segments would grow without end.
-    rates = [(r.score, (r.clean + 0.5) / (clean_docs * 100.0)) for r in telling]
+    clean = (known.where("toxic = 0").mapInArrow(_score_counts(scores), "score double, tokens long")
+             .groupBy("score").agg(F.sum("tokens").alias("tokens")).collect())
+    tokens = max(1, sum(r.tokens for r in clean))
+    rates = [(r.score, r.tokens / tokens) for r in clean if r.score]
     other = -0.05 - 2 * sum(p * s for s, p in rates)
     # Chance segments decay so that one token's expected exponential score is 1.
     low, high = 1e-3, 20.0

@@ -212,6 +212,20 @@ def test_toxicity_on_held_out_rows(spark, nothing):
     assert toxicity.toxicity_report(nothing, labels).count() == 0
 
 
+def test_rare_toxic_words_among_a_large_vocabulary(spark):
+    rng = random.Random(9)
+
+    def word():
+        return "".join(rng.choice("abcdefghijklm") for _ in range(8))
+    # Made-up insults of one stem with ever new endings; every text has many words of its own.
+    texts = [(i, " ".join([prose(rng, 150), *(word() for _ in range(100)), *(["grotl" + word()] if i % 8 == 0 else [])]))
+             for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    report = toxicity.toxicity_report(spark.createDataFrame(texts, "doc_id long, text string"), labels)
+    held = [r for r in report.collect() if r.held_out]
+    assert len(held) > 100 and all(r.predicted == (r.doc_id % 8 == 0) for r in held)
+
+
 def test_segments_cannot_be_extended():
     at, scores = np.array([2, 3, 30, 31]), np.array([2.0, 3.0, 4.0, 1.0])
     assert toxicity.segments(at, scores, -1.0) == [(2, 4, 5.0), (30, 32, 5.0)]
