@@ -248,6 +248,21 @@ def _sequence_scores(network: GatedNetwork, sequences: list[np.ndarray]) -> np.n
     return scores
 
 
+def _frequent(counts: DataFrame, at_most: int) -> DataFrame:
+    """The most frequent words, as many whole eighths of a power of two as ``at_most`` words allow.
+
+    A threshold from a small histogram, so that no task sends a top list of its own to the Spark driver.
+    """
+    eighth = F.floor(F.log2("n") * 8)
+    found, least = 0, None
+    for r in counts.groupBy(eighth.alias("eighth")).count().orderBy(F.desc("eighth")).collect():
+        found += r["count"]
+        if found > at_most:
+            break
+        least = r.eighth
+    return counts.where(F.lit(False) if least is None else eighth >= least)
+
+
 def document_scores(docs: DataFrame, held_out_of: int = 10) -> DataFrame:
     """log10 probability of every text of ``docs`` (doc_id, text), with unigram figures to compare.
 
@@ -266,7 +281,7 @@ def document_scores(docs: DataFrame, held_out_of: int = 10) -> DataFrame:
                     .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     endings = {r.ending: r for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
     total, distinct = (sum(r[k] for r in endings.values()) for k in ("n", "v"))
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
+    top = sorted(_frequent(counts, HELD_WORDS).collect(), key=lambda r: (-r.n, r.word))
     held = {r.word: r.n for r in top} | ({} if total else {END_WORD: 0})
     held.setdefault(END_WORD, endings[END].n if END in endings else 0)
     own_words = [r for r in top if r.word != END_WORD][:OWN_CLASSES]

@@ -182,6 +182,13 @@ def test_document_scores(docs, rows, nothing):
     assert recurrent_lm.document_scores(nothing).count() == 0
 
 
+def test_frequent_words_stay_within_their_bound(spark):
+    counts = spark.createDataFrame([(i, 1 + i // 10) for i in range(1000)], "word long, n long")
+    got = sorted(r.n for r in recurrent_lm._frequent(counts, 300).collect())
+    assert 200 < len(got) <= 300 and got[0] == 101 - len(got) // 10
+    assert recurrent_lm._frequent(counts, 5000).count() == 1000 and recurrent_lm._frequent(counts, 3).count() == 0
+
+
 def test_network_gradient_is_the_slope_of_the_loss():
     rng = np.random.default_rng(1)
     network = recurrent_lm.GatedNetwork.start(np.ones(recurrent_lm.CLASSES))
