@@ -118,7 +118,7 @@ def _with_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = [shingles.of(lower_ascii_words(t)) for t in text_bytes(batch.column(0))]
         origin = np.array([s[0] if len(s) else 0 for s in own], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(origin)], names=["text", "toxic", "origin"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(origin)], names=["text", "toxic", "doc_id", "origin"])
 
 
 def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,15 +168,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_word
     most ``max_words`` words keep a score, those whose odds differ by the most standard errors.
     The number of errors asked for grows with the vocabulary, so that chance explains about
     ``false_share`` of these words, and their log-odds are ``least_odds`` or more.
-    Near copies count about once.  Without labels of both kinds no word has a score.
+    Of near copies mostly the one with the smallest id counts.  Without labels of both kinds no word has a score.
     """
     some = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
             .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     known = stored(docs.select("doc_id", "text").where("text IS NOT NULL")
-                   .join(F.broadcast(some), "doc_id").select("text", "toxic")
-                   .mapInArrow(_with_origin, "text string, toxic int, origin long")
-                   .dropDuplicates(["origin"]).select("text", "toxic"), "labelled-texts")
+                   .join(F.broadcast(some), "doc_id").select("text", "toxic", F.col("doc_id").cast("long"))
+                   .mapInArrow(_with_origin, "text string, toxic int, doc_id long, origin long")
+                   .groupBy("origin").agg(F.min(F.struct("doc_id", "text", "toxic")).alias("first"))
+                   .select("first.text", "first.toxic"), "labelled-texts")
     words = (known.mapInArrow(_word_documents, "word binary, clean long, toxic long")
              .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
