@@ -219,7 +219,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_word
         else:
             high = mid
     model = ToxicityModel(scores, other, low)
-    seen = known.mapInArrow(_strengths(model), "strength double, toxic int").collect()
+    seen = sorted(known.mapInArrow(_strengths(model), "strength double, toxic int").collect())
     return _calibrated(model, np.array([r.strength for r in seen]), np.array([r.toxic for r in seen]))
 
 
