@@ -6,8 +6,8 @@ word's share of its class.  Frequent words are classes of their own, all others
 are grouped by how they end.  So the network stays small while every word of an unbounded vocabulary has a
 probability.
 
-The network learns by truncated backpropagation over windows taken at a fixed rate from every
-training document.  Tasks train copies of it, which are averaged after each
+The network learns by truncated backpropagation over windows laid end to end over every
+training document, so that each word and each end of a text is predicted once.  Tasks train copies of it, which are averaged after each
 round.  Scoring carries the state through a document from beginning to end.
 """
 
@@ -32,7 +32,9 @@ OWN_CLASSES, HELD_WORDS = 64, 200_000
 ENDINGS = 32
 END, END_WORD = ENDINGS - 1, 0
 CLASSES = OWN_CLASSES + ENDINGS
-HIDDEN, WINDOW, STRIDE = 24, 32, 512
+HIDDEN, WINDOW = 24, 32
+#: Fills windows up after the end of a text.
+PAD = 255
 SMOOTHING = 0.1
 ROUNDS = 3
 
@@ -131,44 +133,58 @@ class GatedNetwork:
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss over windows (rows) by backpropagation through each."""
         made, w = GatedNetwork(np.zeros_like(self.flat)), self.parts
-        g, h = made.parts, np.zeros((len(windows), HIDDEN), np.float32)
-        trace, states = [], []
-        for t in range(windows.shape[1] - 1):
-            h, kept = self.step(windows[:, t], h)
-            trace.append(kept)
-            states.append(h)
-        back, scale = np.zeros_like(h), 1 / (len(windows) * (windows.shape[1] - 1))
-        for t in reversed(range(len(trace))):
-            error = np.exp(self.log_probabilities(states[t]))
-            error[np.arange(len(windows)), windows[:, t + 1]] -= 1
-            error *= scale
-            g["output"] += states[t].T @ error
-            g["bias"] += error.sum(axis=0, keepdims=True)
-            back = back + error @ w["output"].T
-            kinds, h, update, reset, new = trace[t]
-            d_new = back * update * (1 - new * new)
-            d_update = back * (new - h) * update * (1 - update)
-            d_mixed = d_new @ w["state"].T
-            d_reset = d_mixed * h * reset * (1 - reset)
-            d_gates = np.concatenate([d_update, d_reset], axis=1)
-            g["state"] += (reset * h).T @ d_new
-            g["gates"] += h.T @ d_gates
-            np.add.at(g["inputs"], kinds, np.concatenate([d_gates, d_new], axis=1))
-            back = back * (1 - update) + d_mixed * reset + d_gates @ w["gates"].T
+        inputs, targets = windows[:, :-1].T, windows[:, 1:].T
+        known = np.flatnonzero(targets.ravel() != PAD)
+        inputs = np.where(inputs == PAD, 0, inputs)
+        states = np.zeros((len(inputs) + 1, len(windows), HIDDEN), np.float32)
+        update, reset, new = (np.empty_like(states[1:]) for _ in range(3))
+        for t, kinds in enumerate(inputs):
+            states[t + 1], (*_, update[t], reset[t], new[t]) = self.step(kinds, states[t])
+        back_all = np.zeros_like(new)
+        back_all.reshape(-1, HIDDEN)[known] = self._output_gradient(
+            made.parts, states[1:].reshape(-1, HIDDEN)[known], targets.ravel()[known])
+        # What each gate passes back, for all steps at once; only the states depend on each other.
+        before, deltas = states[:-1], np.empty((*new.shape[:2], 3 * HIDDEN), np.float32)
+        by_new, by_update, by_reset = update * (1 - new * new), (new - before) * update * (1 - update), before * reset * (1 - reset)
+        back, state_back, gates_back = np.zeros_like(before[0]), w["state"].T, w["gates"].T
+        for t in reversed(range(len(inputs))):
+            back = back + back_all[t]
+            d = deltas[t]
+            d[:, 2 * HIDDEN:] = back * by_new[t]
+            d_mixed = d[:, 2 * HIDDEN:] @ state_back
+            d[:, :HIDDEN] = back * by_update[t]
+            d[:, HIDDEN:2 * HIDDEN] = d_mixed * by_reset[t]
+            back = back * (1 - update[t]) + d_mixed * reset[t] + d[:, :2 * HIDDEN] @ gates_back
+        deltas, before = deltas.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN)
+        made.parts["state"][:] = (reset.reshape(-1, HIDDEN) * before).T @ deltas[:, 2 * HIDDEN:]
+        made.parts["gates"][:] = before.T @ deltas[:, :2 * HIDDEN]
+        order = np.argsort(inputs.ravel(), kind="stable")
+        kinds, first = np.unique(inputs.ravel()[order], return_index=True)
+        made.parts["inputs"][kinds] = np.add.reduceat(deltas[order], first, axis=0)
         return made.flat
 
+    def _output_gradient(self, g: dict[str, np.ndarray], h: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Adds the output's part to the gradient ``g``; gives the part of each state."""
+        error = np.exp(self.log_probabilities(h))
+        error[np.arange(len(h)), targets] -= 1
+        error /= max(1, len(h))
+        g["output"] += h.T @ error
+        g["bias"] += error.sum(axis=0, keepdims=True)
+        return error @ self.parts["output"].T
+
 
 def _windows(held: dict[int, int], own: dict[int, int]):
-    """Class numbers of windows at a fixed distance in every document, one byte each."""
+    """Class numbers of the windows of every document, one byte each.
+
+    A text begins after an end.  A window begins with the last word of the one before.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(held, own)
         for batch in batches:
             found = []
             for text in text_bytes(batch.column(0)):
-                words = [*lower_ascii_words(text), b""]
-                for at in range(0, max(1, len(words) - WINDOW + 1), STRIDE):
-                    kinds = [lexicon[w][0] for w in words[at:at + WINDOW]]
-                    found.append(bytes(kinds + [OWN_CLASSES + END] * (WINDOW - len(kinds))))
+                kinds = bytes([lexicon[w][0] for w in (b"", *lower_ascii_words(text), b"")])
+                found += [kinds[at:at + WINDOW].ljust(WINDOW, bytes([PAD])) for at in range(0, len(kinds) - 1, WINDOW - 1)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["kinds"])
     return cut
 
@@ -226,7 +242,8 @@ def _sequence_scores(network: GatedNetwork, sequences: list[np.ndarray]) -> np.n
     """log10 probability of each class sequence, the state carried from window to window."""
     order = np.argsort([-len(s) for s in sequences], kind="stable")
     lengths = np.array([len(sequences[i]) for i in order])
-    totals, h = np.zeros(len(order)), np.zeros((len(order), HIDDEN), np.float32)
+    totals = np.zeros(len(order))
+    h, _ = network.step(np.full(len(order), OWN_CLASSES + END), np.zeros((len(order), HIDDEN), np.float32))
     for at in range(0, lengths[0], WINDOW):
         # Sequences that have ended are at the back and fall away.
         live = int((lengths > at).sum())

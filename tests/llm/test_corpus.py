@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import (
@@ -189,6 +190,18 @@ def test_frequent_words_stay_within_their_bound(spark):
     assert recurrent_lm._frequent(counts, 5000).count() == 1000 and recurrent_lm._frequent(counts, 3).count() == 0
 
 
+def test_training_windows_cover_whole_texts():
+    lexicon = {recurrent_lm._hash(w): k for k, w in enumerate(WORDS)}
+    rng = random.Random(6)
+    end = recurrent_lm.OWN_CLASSES + recurrent_lm.END
+    for n in (0, 1, 30, 31, 32, 700):
+        words = [rng.choice(WORDS) for _ in range(n)]
+        batch = pa.RecordBatch.from_arrays([pa.array([" ".join(words)])], names=["text"])
+        (made,) = recurrent_lm._windows({}, lexicon)([batch])
+        predicted = [k for w in made.column(0).to_pylist() for k in w[1:] if k != recurrent_lm.PAD]
+        assert predicted == [*map(WORDS.index, words), end]
+
+
 def test_network_gradient_is_the_slope_of_the_loss():
     rng = np.random.default_rng(1)
     network = recurrent_lm.GatedNetwork.start(np.ones(recurrent_lm.CLASSES))
@@ -208,6 +221,13 @@ def test_network_gradient_is_the_slope_of_the_loss():
         assert (loss(network.flat + step) - loss(network.flat - step)) / 0.02 == pytest.approx(gradient[i], abs=2e-3)
 
 
+def test_padding_teaches_the_network_nothing():
+    network = recurrent_lm.GatedNetwork.start(np.ones(recurrent_lm.CLASSES))
+    short = np.frombuffer(bytes([95, 3, 4, 95]), np.uint8).reshape(1, -1)
+    padded = np.frombuffer(bytes([95, 3, 4, 95, *[recurrent_lm.PAD] * 5]), np.uint8).reshape(1, -1)
+    assert network.gradient(padded) == pytest.approx(network.gradient(short), abs=1e-6)
+
+
 def test_toxicity_on_held_out_rows(spark, nothing):
     rng = random.Random(8)
     # Made-up insults mark the toxic half.
