@@ -5,8 +5,9 @@ every branch, on how many pages it stands and how varied its text is: menus,
 notices and adverts repeat, articles do not.  A branch whose texts have low entropy over
 the pages of its host is noise there and is removed from each page.
 
-Some branches tell their role themselves, by tag or by class.  Those are noise, or content, on
-every page, which also serves hosts with too few pages to compare.
+Some branches tell by tag or by class that they are noise.  Those are removed from every page,
+which also serves hosts with too few pages to compare.  Standing in an article only speaks for a
+branch: it has to repeat more to be noise, as teasers are marked as articles too, and notices stand in them.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ CONTENT_TAGS = frozenset(("article", "main"))
 #: A branch is judged where its host has this many pages with it.
 LEAST_PAGES = 4
 #: Entropy of a branch's texts, from 0 (always the same) to 1 (always another).
-LEAST_ENTROPY = 0.3
+LEAST_ENTROPY, LEAST_ENTROPY_IN_ARTICLES = 0.3, 0.1
 
 _TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
                      r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
@@ -120,30 +121,31 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
 
 
 def _branch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many pages each branch outside articles has which text, per host."""
+    """On how many pages each branch has which text, per host."""
     for batch in batches:
         counts: Counter = Counter()
         for host, page in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-            own: dict[str, hashlib.blake2b] = {}
+            own: dict[tuple[str, bool], hashlib.blake2b] = {}
             for branch, inside, text in blocks(page.decode()):
-                if not inside:
-                    own.setdefault(branch, hashlib.blake2b(digest_size=16)).update(text.encode() + b"\n")
-            counts.update((host, branch, texts.digest()) for branch, texts in own.items())
+                own.setdefault((branch, inside), hashlib.blake2b(digest_size=16)).update(text.encode() + b"\n")
+            counts.update((host, *place, texts.digest()) for place, texts in own.items())
         rows = [(*key, n) for key, n in counts.items()]
-        columns = zip(*rows) if rows else [()] * 4
+        columns = zip(*rows) if rows else [()] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.binary(), pa.int64()))],
-            names=["host", "branch", "texts", "pages"])
+            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_(), pa.binary(), pa.int64()))],
+            names=["host", "branch", "inside", "texts", "pages"])
 
 
 def noisy_branches(pages: DataFrame) -> DataFrame:
     """Branches of each host whose texts hardly vary: host and the list ``branches``."""
-    texts = (pages.mapInArrow(_branch_texts, "host string, branch string, texts binary, pages long")
-             .groupBy("host", "branch", "texts").agg(F.sum("pages").alias("n")))
+    texts = (pages.mapInArrow(_branch_texts, "host string, branch string, inside boolean, texts binary, pages long")
+             .groupBy("host", "branch", "inside", "texts").agg(F.sum("pages").alias("n")))
     # Entropy of the shares n / m is log m - sum(n log n) / m; log m is its most.
-    tree = texts.groupBy("host", "branch").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s"))
+    tree = (texts.groupBy("host", "branch", "inside")
+            .agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s")))
     importance = 1 - F.col("s") / (F.col("m") * F.log("m"))
-    return (tree.where(F.col("m") >= LEAST_PAGES).where(importance < LEAST_ENTROPY)
+    least = F.when(F.col("inside"), LEAST_ENTROPY_IN_ARTICLES).otherwise(LEAST_ENTROPY)
+    return (tree.where(F.col("m") >= LEAST_PAGES).where(importance < least)
             .groupBy("host").agg(F.collect_list("branch").alias("branches")))
 
 
@@ -152,10 +154,8 @@ def _extract(at_html: int, at_branches: int):
         for batch in batches:
             texts = []
             for page, noisy in zip(text_bytes(batch.column(at_html)), batch.column(at_branches).to_pylist()):
-                found, noisy = list(blocks(page.decode())), set(noisy or ())
-                article = any(inside for _, inside, _ in found)
-                texts.append("\n".join(text for branch, inside, text in found
-                                       if (inside if article else branch not in noisy)))
+                noisy = set(noisy or ())
+                texts.append("\n".join(text for branch, _, text in blocks(page.decode()) if branch not in noisy))
             kept = [i for i in range(batch.num_columns) if i != at_branches]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(texts, pa.string())],
                                              names=[*(batch.schema.names[i] for i in kept), "text"])
@@ -165,8 +165,7 @@ def _extract(at_html: int, at_branches: int):
 def extract_text(pages: DataFrame) -> DataFrame:
     """Every row of ``pages`` (url, html) with its main text in ``text``, one line per block.
 
-    A page that marks its article gives the article; any other gives what its
-    host's style tree leaves.  White space inside a block is one space.  A NULL or empty html and a
+    The main text is what the host's style tree leaves; a branch on too few pages to judge stays.  White space inside a block is one space.  A NULL or empty html and a
     page of noise alone give the empty string.  A NULL url or one without a host belongs to one nameless host.
     Repeated rows count as pages of their own.  A column named text is replaced.
     """

@@ -282,6 +282,16 @@ def test_article_text(spark):
     assert got == {i: f"Story {i}" for i in range(5)} | {9: "A & B\nOne bold line\n2 < 3", 10: ""}
 
 
+def test_articles_are_judged_like_the_rest_of_a_page(spark):
+    # Made-up pages: the story stands beside an article that is a teaser, or below a notice inside the article.
+    beside = "<article>Read our guide</article><div class=b>Story {}</div>"
+    below = "<article><div class=k>All rights reserved</div><p>Story {}</article>"
+    pages = [(10 * k + i, f"http://h{k}.example/", page.format(i)) for k, page in enumerate((beside, below)) for i in range(5)]
+    pages.append((99, "http://alone.example/", beside.format(99)))
+    got = {r.page_id: r.text for r in html_text.text_report(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i % 10}" for i in got if i < 99} | {99: "Read our guide\nStory 99"}
+
+
 def test_archives_round_trip(spark, scratch):
     # A payload that holds a whole record of its own.
     trap = "x" * 99 + "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 1\r\n\r\na\r\n\r\né"
