@@ -1,7 +1,7 @@
 """Main text of web pages, by a site style tree.
 
 The pages of one host share a layout.  Merging their document trees shows, for
-every branch, on how many pages it stands and how varied its text is: menus,
+every branch, on how many different pages it stands and how varied its text is: menus,
 notices and adverts repeat, articles do not.  A branch whose texts have low entropy over
 the pages of its host is noise there and is removed from each page.
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -121,25 +120,26 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
 
 
 def _branch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many pages each branch has which text, per host."""
+    """Which text each branch of each page has.  Pages with the same blocks are one page."""
     for batch in batches:
-        counts: Counter = Counter()
+        rows = set()
         for host, page in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
             own: dict[tuple[str, bool], hashlib.blake2b] = {}
+            whole = hashlib.blake2b(digest_size=16)
             for branch, inside, text in blocks(page.decode()):
                 own.setdefault((branch, inside), hashlib.blake2b(digest_size=16)).update(text.encode() + b"\n")
-            counts.update((host, *place, texts.digest()) for place, texts in own.items())
-        rows = [(*key, n) for key, n in counts.items()]
+                whole.update(f"{branch}\n{text}\n".encode())
+            rows.update((host, whole.digest(), *place, texts.digest()) for place, texts in own.items())
         columns = zip(*rows) if rows else [()] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_(), pa.binary(), pa.int64()))],
-            names=["host", "branch", "inside", "texts", "pages"])
+            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.string(), pa.bool_(), pa.binary()))],
+            names=["host", "page", "branch", "inside", "texts"])
 
 
 def noisy_branches(pages: DataFrame) -> DataFrame:
     """Branches of each host whose texts hardly vary: host and the list ``branches``."""
-    texts = (pages.mapInArrow(_branch_texts, "host string, branch string, inside boolean, texts binary, pages long")
-             .groupBy("host", "branch", "inside", "texts").agg(F.sum("pages").alias("n")))
+    texts = (pages.mapInArrow(_branch_texts, "host string, page binary, branch string, inside boolean, texts binary")
+             .distinct().groupBy("host", "branch", "inside", "texts").agg(F.count("*").alias("n")))
     # Entropy of the shares n / m is log m - sum(n log n) / m; log m is its most.
     tree = (texts.groupBy("host", "branch", "inside")
             .agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("s")))
@@ -167,7 +167,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     The main text is what the host's style tree leaves; a branch on too few pages to judge stays.  White space inside a block is one space.  A NULL or empty html and a
     page of noise alone give the empty string.  A NULL url or one without a host belongs to one nameless host.
-    Repeated rows count as pages of their own.  A column named text is replaced.
+    Copies of a page count once in the tree, and each gets its text.  A column named text is replaced.
     """
     base = pages.drop("text")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))

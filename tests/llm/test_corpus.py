@@ -292,6 +292,15 @@ def test_articles_are_judged_like_the_rest_of_a_page(spark):
     assert got == {i: f"Story {i % 10}" for i in got if i < 99} | {99: "Read our guide\nStory 99"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div class=a>Welcome</div><div class=b>Story {}</div>"
+    # Made-up pages: many copies of one, some with another advert, and four others of the same host.
+    copies = [page.format(0) + f"<div class=ad>Buy {i % 3}</div>" for i in range(40)]
+    pages = [(i, "http://h.example/", html) for i, html in enumerate(copies + [page.format(i) for i in range(1, 5)])]
+    got = {r.page_id: r.text for r in html_text.text_report(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {max(0, i - 39)}" for i in range(44)}
+
+
 def test_archives_round_trip(spark, scratch):
     # A payload that holds a whole record of its own.
     trap = "x" * 99 + "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 1\r\n\r\na\r\n\r\né"
