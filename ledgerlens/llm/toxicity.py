@@ -97,14 +97,26 @@ def _evidence(tokens: list[bytes], table: _Scores, model: ToxicityModel):
     at = np.flatnonzero(scores)
     if not len(at):
         return [], 0.0
-    # A word that a text repeats tells no more the second time.
-    seen: set[bytes] = set()
-    at = np.array([i for i in at.tolist() if not (tokens[i] in seen or seen.add(tokens[i]))])
+    # A word that a passage repeats tells no more the second time.  Where the words since cost more
+    # than it scores, another passage begins.
+    last: dict[bytes, int] = {}
+    fresh = []
+    for i in at.tolist():
+        if tokens[i] not in last or (last[tokens[i]] - i) * model.other > scores[i]:
+            last[tokens[i]] = i
+            fresh.append(i)
+    at = np.array(fresh)
     chance = math.log(len(tokens) + 1)
     strong = [(s, e, x) for s, e, x in segments(at, scores[at], model.other)
               if model.decay * x > chance * 0.5]
+    # Over all passages each word counts once, in the strongest that has it.
+    strength, told = 0.0, set()
+    for start, end, score in sorted(strong, key=lambda s: -s[2]):
+        own = {tokens[i]: scores[i] for i in at[np.searchsorted(at, start):np.searchsorted(at, end)].tolist()}
+        strength += model.decay * max(0.0, score - sum(x for t, x in own.items() if t in told))
+        told.update(own)
     # The share of chance in a sum of k segments falls with the orders they can come in.
-    strength = sum(model.decay * x for *_, x in strong) - chance * 0.5 * bool(strong)
+    strength -= chance * 0.5 * bool(strong)
     return strong, max(0.0, strength)
 
 
@@ -134,15 +146,13 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _score_counts(scores: dict[bytes, float]):
-    """How many tokens have each score; a word that its text repeats has none the second time."""
+    """How many tokens have each score."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _Scores(scores)
         for batch in batches:
             counts = Counter()
             for tokens in map(bytes.split, text_bytes(batch.column(0))):
-                own = set(tokens)
-                counts.update(table[t] for t in own)
-                counts[0.0] += len(tokens) - len(own)
+                counts.update(map(table.__getitem__, tokens))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.float64()), pa.array(counts.values(), pa.int64())],
                                              names=["score", "tokens"])
     return count

@@ -253,6 +253,18 @@ def test_rare_toxic_words_among_a_large_vocabulary(spark):
     assert len(held) > 100 and all(r.predicted == (r.doc_id % 8 == 0) for r in held)
 
 
+def test_every_toxic_passage_is_found():
+    # Made-up insults: each stands alone early on, then all of them together, twice.
+    insults = [b"vile", b"grotty", b"oaf", b"lout"]
+    model = toxicity.ToxicityModel(dict.fromkeys(insults, 3.0), -0.1, 0.6)
+    early = [t for w in insults for t in (w, *[b"so"] * 200)]
+    tokens = early + insults + [b"so"] * 500 + insults
+    found, strength = toxicity._evidence(tokens, toxicity._Scores(model.words), model)
+    assert [s[:2] for s in found] == [(len(early), len(early) + 4), (len(tokens) - 4, len(tokens))]
+    once = toxicity._evidence([b"so"] * (len(tokens) - 4) + insults, toxicity._Scores(model.words), model)
+    assert strength == pytest.approx(once[1]) and strength > 0
+
+
 def test_segments_cannot_be_extended():
     at, scores = np.array([2, 3, 30, 31]), np.array([2.0, 3.0, 4.0, 1.0])
     assert toxicity.segments(at, scores, -1.0) == [(2, 4, 5.0), (30, 32, 5.0)]
