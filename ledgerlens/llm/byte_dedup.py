@@ -4,7 +4,8 @@ Anchors are the places whose short strings hash lowest within some window
 (minimizers).  Equal windows have equal minimizers, so windows can only repeat around
 anchors that repeat.  What a whole context settles needs no further look.  For the rest, the contexts
 themselves are sorted by anchor and document, and every window in them is looked up among those
-of the documents before.
+of the documents before.  An anchor with very many contexts would hold up one task, so its windows are
+dealt out by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import repeats
@@ -21,6 +22,8 @@ from ledgerlens.llm.fingerprints import Powers, Rolling, covered, mix, text_byte
 from ledgerlens.llm.tables import stored
 
 CHUNK_BYTES = 1 << 20
+#: Most open contexts of one anchor that are compared in one task.
+CROWD = 1000
 _VALUES = np.random.default_rng(5).integers(0, 1 << 64, 256, dtype=np.uint64)
 _CONTEXTS = "anchor long, doc_id long, text_key long, start int, context binary"
 
@@ -141,19 +144,43 @@ def _repeated_windows(window: int):
     return judge
 
 
+def _crowded_windows(window: int):
+    """Every window inside the given contexts of each document."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers, found = Powers(), repeats.Places()
+        for batch in batches:
+            ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
+            spans = repeats.span_arrays(batch.column(3))
+            for doc, key, text, (start, end) in zip(ids, keys, text_bytes(batch.column(2)), spans):
+                at = np.flatnonzero(covered(len(text), start, end - window + 1))
+                hashes = Rolling(_VALUES[np.frombuffer(text, np.uint8)], powers).of(at, at + window)
+                yield from found.add(np.zeros_like(hashes), hashes, np.full(len(at), doc), np.full(len(at), key),
+                                     at, at + window)
+        yield from found.flush()
+
+    return places
+
+
 def repeated_strings(docs: DataFrame, window: int = 50) -> DataFrame:
     """Byte ranges per text covered by ``window``-byte strings that also start in a document
     with a smaller ``doc_id``; columns as for repeated word passages."""
     texts = repeats.identified(docs)
-    judged = stored(repeats.judged_anchors(texts.mapInArrow(_anchor_places(window), repeats.PLACES_DDL)),
-                    "string-anchors")
-    open_places = repeats.by_document(judged.where("NOT settled"), "anchor")
-    contexts = (texts.join(open_places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans")
+    crowded = F.count_if(~F.col("settled")).over(Window.partitionBy("anchor")) > CROWD
+    judged = stored(repeats.judged_anchors(texts.mapInArrow(_anchor_places(window), repeats.PLACES_DDL))
+                    .withColumn("crowded", crowded), "string-anchors")
+
+    def with_places(places: DataFrame) -> DataFrame:
+        return texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans")
+
+    contexts = (with_places(repeats.by_document(judged.where("NOT settled AND NOT crowded"), "anchor"))
                 .mapInArrow(_open_contexts, _CONTEXTS))
     found = stored(contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
                    .mapInArrow(_repeated_windows(window), "doc_id long, text_key long, start int, end int"),
                    "string-windows")
-    return judged.where("settled").drop("settled", "anchor").unionByName(found)
+    windows = (with_places(repeats.by_document(judged.where("NOT settled AND crowded")))
+               .mapInArrow(_crowded_windows(window), repeats.PLACES_DDL))
+    return (judged.where("settled").drop("settled", "anchor", "crowded").unionByName(found)
+            .unionByName(stored(repeats.judged_windows(windows), "crowded-windows")))
 
 
 def _kept(at_text: int, at_spans: int):
