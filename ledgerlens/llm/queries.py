@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.llm import (
     byte_dedup,
     decontamination,
+    divergence,
     html_text,
+    merkle,
     mixing,
     near_dedup,
+    packing,
     quality_rules,
     recurrent_lm,
     substring_dedup,
@@ -81,3 +84,18 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(checkpoint_root(spark), f"warc-{uuid.uuid4().hex}")
     warc.write_archives(_table(spark, tables_dir, "pages"), path)
     return warc.archive_report(spark, path)
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return divergence.divergence_report(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 2,048 tokens."""
+    return packing.packing_report(_table(spark, tables_dir, "documents"), packing.read_vocabulary())
+
+
+def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document checked against the dataset's hash tree after some texts were altered."""
+    return merkle.manifest_report(_table(spark, tables_dir, "documents"))
