@@ -17,7 +17,9 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -53,42 +55,44 @@ class WordTokens(dict):
     it, which its model can encode without the steps for general text.
     """
 
-    LIMIT = 500_000
+    LIMIT = 1_000_000
     _PLAIN = re.compile(rf"([{_LETTERS}]+)([.,;:!?]?)")
 
     def __init__(self, vocabulary: str) -> None:
         from tokenizers import Tokenizer
         self._whole = Tokenizer.from_str(vocabulary)
-        self._model, self._split = self._whole.model, self._whole.pre_tokenizer
-        self._letters = {ord(c): self._split.pre_tokenize_str(c)[0][0]
+        self._model = self._whole.model
+        self._letters = {ord(c): self._whole.pre_tokenizer.pre_tokenize_str(c)[0][0]
                          for c in map(chr, range(0xC0, 0x100)) if unicodedata.category(c)[0] == "L"}
-        self._units: dict[str, bytes] = {}
-
-    def _unit(self, unit: str) -> bytes:
-        ids = self._units.get(unit)
-        if ids is None:
-            if len(self._units) >= self.LIMIT:
-                self._units.clear()
-            ids = b"".join(t.id.to_bytes(4, "little") for t in self._model.tokenize(unit))
-            self._units[unit] = ids
-        return ids
+
+    def of(self, text: bytes) -> bytes:
+        """The ids of a whole text."""
+        # Letters lose their case in any case; doing it first leaves fewer distinct words.  Only the
+        # names of special tokens, which begin with "<|", must be read as they are written.
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.LIMIT:
-            self.clear()
         text = word.decode("utf-8", "replace")
         plain = self._PLAIN.fullmatch(text)
-        if plain:
-            ids = self._unit(plain[1].lower().translate(self._letters))
-            if plain[2]:
-                ids += self._unit(plain[2])
+        if plain and plain[2]:
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif plain:
+            unit = text.lower() if text.isascii() else text.lower().translate(self._letters)
+            ids = array("I", [t.id for t in self._model.tokenize(unit)]).tobytes()
         else:
-            ids = b"".join(i.to_bytes(4, "little")
-                           for i in self._whole.encode(text, add_special_tokens=False).ids)
+            ids = array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) >= self.LIMIT:
+            self.clear()
         self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _known_words(vocabulary: str) -> WordTokens:
+    """Kept while a Python worker lives, so that its later tasks find the words of earlier ones."""
+    return WordTokens(vocabulary)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """The token ids of each document and an end token, cut every ``capacity`` tokens.
 
@@ -99,13 +103,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
     end = END.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTokens(vocabulary)
+        known = _known_words(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), text_bytes(part.column(1))):
-                    ids = b"".join(map(known.__getitem__, text.split())) + end
+                    ids = known.of(text) + end
                     rows += [(doc_id, i, i * capacity, len(own) // 4, own)
                              for i, own in enumerate(ids[k:k + 4 * capacity]
                                                      for k in range(0, len(ids), 4 * capacity))]
