@@ -21,6 +21,7 @@ from ledgerlens.functions.parsing import (
     parse_amount,
     parse_invoice_time,
 )
+from ledgerlens.sources.invoice_lines import RAW_COLUMNS
 
 # Columns of a typed line, in output order.
 LINE_COLUMNS = (
@@ -136,6 +137,14 @@ def sold_and_cancelled(raw: DataFrame, cancellation_prefix: str = CANCELLATION_P
             .withColumn("cancelled", F.col("invoice_no").startswith(cancellation_prefix)))
 
 
+def failed_lines(raw: DataFrame) -> DataFrame:
+    """The raw lines that break a cleaning rule, as delivered, with the first rule broken as ``reason``."""
+    typed = [parse_amount(F.col("quantity"), QUANTITY_TYPE), parse_amount(F.col("unit_price"), PRICE_TYPE)]
+    judged = raw.select(F.struct(*RAW_COLUMNS).alias("line"), "invoice_no", "customer_id",
+                        typed[0].alias("quantity"), typed[1].alias("unit_price"))
+    return judged.select("line.*", removal_reason().alias("reason")).where("reason IS NOT NULL")
+
+
 NO_CLEAN_LINES = "no invoice line survives cleaning"
 
 
@@ -325,6 +334,18 @@ UNION ALL SELECT 'kept', d::BIGINT FROM passing
 UNION ALL SELECT 'repeat', (n - d)::BIGINT FROM passing
 """
 
+# Every raw line that breaks a rule, with the first one broken.
+FAILED_LINES_SQL = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN customer_id IS NULL OR trim(customer_id, ' ') = '' THEN 'no_customer'
+    WHEN invoice_no IS NULL OR starts_with(invoice_no, 'C') THEN 'cancelled'
+    WHEN coalesce(TRY_CAST(trim(quantity) AS DECIMAL(16,4)) <= 0, true) THEN 'quantity_not_positive'
+    WHEN coalesce(TRY_CAST(trim(unit_price) AS DECIMAL(16,6)) <= 0, true) THEN 'price_not_positive'
+    WHEN TRY_CAST(trim(quantity) AS DECIMAL(16,4)) >= 1000 THEN 'quantity_too_large' END AS reason
+  FROM invoice_lines) WHERE reason IS NOT NULL
+"""
+
 REPEATED_LINES_SQL = f"""
 SELECT invoice_no, stock_code, description, quantity::DOUBLE AS quantity, invoice_date,
        unit_price::DOUBLE AS unit_price, customer_id, country, total_price::DOUBLE AS total_price,

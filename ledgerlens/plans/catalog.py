@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import segment_expression
+from ledgerlens.operators import affinity
 from ledgerlens.operators import baskets as bk
+from ledgerlens.operators import churn
 from ledgerlens.operators import cleaning as cl
 from ledgerlens.operators import clustering as ml
 from ledgerlens.operators import explore as ex
 from ledgerlens.operators import features as ft
+from ledgerlens.operators import mixture
 from ledgerlens.operators import reports as rp
 from ledgerlens.operators import segments as sg
 from ledgerlens.plans import insights
 from ledgerlens.plans.segmentation_job import run_segmentation_job
 from ledgerlens.session import checkpoint_root, checkpointed, use_utc
+from ledgerlens.sources import clean_store as store
 from ledgerlens.sources import reports as io
 from ledgerlens.sources import (
     read_cluster_centers,
@@ -343,6 +347,24 @@ def fitted_cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.cluster_profile(ml.assign_to_centers(scaled, fitted))
 
 
+def soft_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probabilities of each customer's membership in four overlapping groups."""
+    return mixture.soft_segments(ml.standardized_features(customers(spark, tables_dir)))
+
+
+# --- purchases together and to come ----------------------------------------
+
+def products_bought_together(spark: SparkSession, tables_dir: str, min_support: float = 0.01,
+                             min_confidence: float = 0.5) -> DataFrame:
+    """Cross-selling rules: who buys these products also buys that one."""
+    return affinity.product_rules(clean(spark, tables_dir), min_support, min_confidence)
+
+
+def churn_risk_scores(spark: SparkSession, tables_dir: str, horizon: int = churn.HORIZON_DAYS) -> DataFrame:
+    """Each customer's risk of buying nothing more, for today and for a past moment that tests it."""
+    return churn.churn_risk(clean(spark, tables_dir), horizon)
+
+
 # --- dashboard ------------------------------------------------------------
 
 def metric_distribution(spark: SparkSession, tables_dir: str, metric: str = "monetary") -> DataFrame:
@@ -371,6 +393,13 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def store_clean_table(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Clean the export into a store that reports can read; returns the lines set aside, with reasons."""
+    where = location or fresh_output_dir(spark, "clean-store")
+    store.store_clean_table(raw_lines(spark, tables_dir), where)
+    return store.stored_failed_lines(spark, where)
+
+
 def segmentation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_output_dir(spark, "reports")
     return run_segmentation_job(raw_lines(spark, tables_dir), out)
