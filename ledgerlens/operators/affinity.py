@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpointed
 
+#: Groups of products whose sets are searched side by side; a task's share of a basket ends with its group.
+GROUPS = 256
+
 RULES_DDL = ("antecedent array<string>, consequent string, baskets bigint, support double, "
              "confidence double, lift double")
 
@@ -41,7 +44,7 @@ def product_rules(clean: DataFrame, min_support: float = 0.01, min_confidence: f
     support, confidence = _exact(min_support), _exact(min_confidence)
     least = max(1, -(-support.numerator * total // support.denominator))
     # Half a basket less than the least count, so that rounding cannot move the bound.
-    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total, numPartitions=GROUPS).fit(baskets)
     sets = checkpointed(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets")))
     rules = (sets.where(F.size("items") > 1).withColumn("consequent", F.explode("items"))
              .withColumn("antecedent", F.array_remove("items", F.col("consequent"))))

@@ -177,32 +177,41 @@ def as_report_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
+def _line_copies(raw: DataFrame) -> DataFrame:
+    """Distinct valid lines with their ``copies``; removed rows share one group per ``reason``.
+
+    Removed rows have no other key, so the map-side partial aggregate folds them away.
+    """
+    typed = _typed_values(raw).withColumn("reason", removal_reason())
+    # The line total follows from quantity and price, so eight columns key a line.
+    keys = [c for c in LINE_COLUMNS if c != "total_price"]
+    keyed = typed.select("reason", *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in keys])
+    return keyed.groupBy("reason", *keys).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def stage_counts(raw: DataFrame) -> DataFrame:
+    """One row, from one pass: raw rows, clean rows, their customers, and customers with spend above 0."""
+    spend = F.sum(F.col("quantity") * F.col("unit_price"))
+    customers = _line_copies(raw).groupBy("reason", "customer_id").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("lines"), (F.round(spend, 2) > 0).alias("spends"))
+    passing = F.col("reason").isNull()
+    return customers.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("raw"), F.coalesce(F.sum(F.when(passing, F.col("lines"))), F.lit(0)).alias("clean"),
+        F.count(F.when(passing, 1)).alias("customers"), F.count(F.when(passing & F.col("spends"), 1)).alias("features"))
+
+
+def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row: raw rows, clean rows, rows removed and distinct clean customers."""
-    before = raw.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = clean.agg(F.count(F.lit(1)).alias("rows_after"),
-                      F.count_distinct("customer_id").alias("customers"))
-    return before.crossJoin(after).select(
-        "rows_before", "rows_after",
-        (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
-        "customers",
-    )
+    return stage_counts(raw).select(F.col("raw").alias("rows_before"), F.col("clean").alias("rows_after"),
+                                    (F.col("raw") - F.col("clean")).alias("rows_removed"), "customers")
 
 
 def cleaning_rule_counts(raw: DataFrame) -> DataFrame:
     """Rows per removal reason, plus ``kept`` and ``repeat`` for passing rows.
 
-    One pass: each row is keyed by its reason and, when it passes, by its
-    typed values; removed rows share one key per reason so the map-side
-    partial aggregate folds them away.  Distinct passing keys are the kept
-    rows and the remaining copies the repeats.
+    One pass: distinct passing lines are the kept rows and their further copies the repeats.
     """
-    typed = _typed_values(raw).withColumn("reason", removal_reason())
-    passing = F.col("reason").isNull()
-    # The line total follows from quantity and price, so eight columns key a line.
-    keys = [c for c in LINE_COLUMNS if c != "total_price"]
-    keyed = typed.select("reason", *[F.when(passing, F.col(c)).alias(c) for c in keys])
-    groups = keyed.groupBy("reason", *keys).agg(F.count(F.lit(1)).alias("copies"))
+    groups = _line_copies(raw)
     per_reason = groups.groupBy("reason").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("copies").alias("copies"))
     counted = per_reason.select(
@@ -259,6 +268,17 @@ def dataset_overview(df: DataFrame) -> DataFrame:
         F.inline(F.array(*fields)), "rows")
 
 
+def stage_overview(raw: DataFrame, stages: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each stage (raw, clean, features): its place, name, type and the stage's rows.
+
+    Rows come from :func:`stage_counts`, in one pass over ``raw``; of ``stages`` only the columns are read.
+    """
+    fields = [F.struct(F.lit(stage).alias("stage"), F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                       F.lit(f.dataType.simpleString()).alias("data_type"), F.col(stage).alias("rows"))
+              for stage, df in stages.items() for i, f in enumerate(df.schema.fields)]
+    return stage_counts(raw).select(F.inline(F.array(*fields)))
+
+
 # DuckDB SQL stating what the clean fact table holds, over a view named
 # invoice_lines; the other cleaning queries build on it.  The shape guards
 # keep DuckDB from reading two-digit years as four-digit ones.

@@ -24,7 +24,7 @@ from ledgerlens.operators import cleaning as cl
 from ledgerlens.operators import clustering as ml
 from ledgerlens.operators import explore as ex
 from ledgerlens.operators import features as ft
-from ledgerlens.operators import mixture
+from ledgerlens.operators import identity, mixture, prices
 from ledgerlens.operators import reports as rp
 from ledgerlens.operators import segments as sg
 from ledgerlens.plans import insights
@@ -56,6 +56,12 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.clean_transactions(raw_lines(spark, tables_dir))
 
 
+def branch_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines of the second branch's export, ``branch_lines``."""
+    use_utc(spark)
+    return cl.clean_transactions(read_invoice_lines(spark, table_path(tables_dir, "branch_lines")))
+
+
 def customer_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer aggregates, computed once and written as a table.
 
@@ -118,8 +124,7 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_lines(spark, tables_dir)
-    return cl.cleaning_audit(raw, cl.clean_transactions(raw))
+    return cl.cleaning_audit(raw_lines(spark, tables_dir))
 
 
 def cleaning_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,11 +138,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_lines(spark, tables_dir)
     lines = cl.clean_transactions(raw)
-    stages = [("raw", raw), ("clean", cl.as_report_types(lines)),
-              ("features", ft.customer_features(lines))]
-    parts = [cl.dataset_overview(df).select(F.lit(name).alias("stage"), "*")
-             for name, df in stages]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return cl.stage_overview(raw, {"raw": raw, "clean": cl.as_report_types(lines), "features": ft.customer_features(lines)})
 
 
 # --- customer features ----------------------------------------------------
@@ -365,6 +366,16 @@ def churn_risk_scores(spark: SparkSession, tables_dir: str, horizon: int = churn
     return churn.churn_risk(clean(spark, tables_dir), horizon)
 
 
+def price_change_points(spark: SparkSession, tables_dir: str, penalty: float = prices.PENALTY) -> DataFrame:
+    """When each product's price changed for good, and by how much."""
+    return prices.price_change_points(branch_clean(spark, tables_dir), penalty)
+
+
+def merged_customer_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose number is written in several ways, and their segment once merged."""
+    return identity.merged_customer_numbers(invoice_totals(spark, tables_dir))
+
+
 # --- dashboard ------------------------------------------------------------
 
 def metric_distribution(spark: SparkSession, tables_dir: str, metric: str = "monetary") -> DataFrame:

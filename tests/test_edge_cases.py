@@ -60,7 +60,7 @@ def test_csv_export_keeps_quoted_commas_and_latin1(raw):
 
 
 def test_cleaning_keeps_seven_lines_of_five_customers(raw):
-    audit = cl.cleaning_audit(raw, cl.clean_transactions(raw)).first()
+    audit = cl.cleaning_audit(raw).first()
     assert (audit.rows_before, audit.rows_after, audit.rows_removed, audit.customers) == (17, 7, 10, 5)
 
 
