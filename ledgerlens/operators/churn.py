@@ -22,7 +22,7 @@ FEATURES = ("log_recency", "log_frequency", "log_monetary", "log_tenure", "log_r
 
 
 def customer_snapshots(visits: DataFrame, moments: DataFrame, horizon: int) -> DataFrame:
-    """Every customer as they stood at every moment, and whether they came in the horizon after it.
+    """Every customer as they stood at every moment, and what they bought in the horizon after it.
 
     ``visits`` has customer_id, invoice_no, invoice_date and spend; ``moments`` a few rows with as_of.
     recency, frequency and monetary count what is dated before the moment; customers
@@ -43,10 +43,13 @@ def customer_snapshots(visits: DataFrame, moments: DataFrame, horizon: int) -> D
                 F.count_distinct(earlier(F.col("invoice_no"))).alias("frequency"),
                 F.sum(earlier(F.col("spend"))).alias("spend"),
                 F.count(F.when(before & (when >= at - day), 1)).alias("recent"),
-                F.max(~before).alias("came"))
+                F.max(~before).alias("came"),
+                F.count_distinct(F.when(~before, F.col("invoice_no"))).alias("later_invoices"),
+                F.coalesce(F.sum(F.when(~before, F.col("spend"))), F.lit(0)).alias("later_spend"))
             .withColumn("monetary", F.round("spend", 2).cast(MONEY_TYPE)).where("monetary > 0")
             .select("CustomerID", "as_of", days[0].alias("recency"), days[1].alias("tenure"), "frequency",
-                    F.col("monetary").cast("double"), "recent", (~F.col("came")).alias("churned")))
+                    F.col("monetary").cast("double"), "recent", (~F.col("came")).alias("churned"),
+                    "later_invoices", "later_spend"))
 
 
 def _with_features(snapshots: DataFrame) -> DataFrame:
@@ -60,22 +63,26 @@ def _with_features(snapshots: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="inputs").transform(named)
 
 
+def aged_snapshots(clean: DataFrame, horizon: int) -> DataFrame:
+    """Snapshots with model inputs at the present (``age`` 0) and one and two horizons before it."""
+    visits = checkpointed(clean.groupBy("customer_id", "invoice_no", "invoice_date").agg(F.sum("total_price").alias("spend")))
+    step = F.make_dt_interval(days=F.lit(horizon))
+    moments = reference_date(visits).select(F.explode(F.array(
+        *(F.struct((F.col("reference_date") - step * n).alias("as_of"), F.lit(n).alias("age")) for n in (0, 1, 2)))).alias("m")
+    ).select("m.*")
+    return checkpointed(_with_features(customer_snapshots(visits, moments.select("as_of"), horizon))
+                        .join(F.broadcast(moments), "as_of").withColumn("as_of_date", F.to_date("as_of")))
+
+
 def churn_risk(clean: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Probability that each customer buys nothing for ``horizon`` days, at two moments.
 
     The present is the reference time of the data, where ``churned`` is still NULL; the test lies one
     horizon before it, the training snapshot two.  Without training customers everybody's risk is 0.5.
     """
-    visits = checkpointed(clean.groupBy("customer_id", "invoice_no", "invoice_date").agg(F.sum("total_price").alias("spend")))
-    step = F.make_dt_interval(days=F.lit(horizon))
-    moments = reference_date(visits).select(F.explode(F.array(
-        *(F.struct((F.col("reference_date") - step * n).alias("as_of"), F.lit(n).alias("age")) for n in (0, 1, 2)))).alias("m")
-    ).select("m.*")
-    ages = moments.select("as_of", "age")
-    rows = checkpointed(_with_features(customer_snapshots(visits, moments.select("as_of"), horizon))
-                        .join(F.broadcast(ages), "as_of")
-                        .select("CustomerID", F.to_date("as_of").alias("as_of_date"), "recency", "frequency", "monetary",
-                                F.when(F.col("age") > 0, F.col("churned")).alias("churned"), "age", "inputs"))
+    rows = aged_snapshots(clean, horizon).select(
+        "CustomerID", "as_of_date", "recency", "frequency", "monetary",
+        F.when(F.col("age") > 0, F.col("churned")).alias("churned"), "age", "inputs")
     past = rows.where("age = 2").select("inputs", F.col("churned").cast("double").alias("label"))
     scored = rows.where("age < 2")
     if past.isEmpty():

@@ -24,7 +24,7 @@ from ledgerlens.operators import cleaning as cl
 from ledgerlens.operators import clustering as ml
 from ledgerlens.operators import explore as ex
 from ledgerlens.operators import features as ft
-from ledgerlens.operators import identity, mixture, prices
+from ledgerlens.operators import identity, lifetime, mixture, prices
 from ledgerlens.operators import reports as rp
 from ledgerlens.operators import segments as sg
 from ledgerlens.plans import insights
@@ -366,6 +366,11 @@ def churn_risk_scores(spark: SparkSession, tables_dir: str, horizon: int = churn
     return churn.churn_risk(clean(spark, tables_dir), horizon)
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str, horizon: int = lifetime.HORIZON_DAYS) -> DataFrame:
+    """How often each customer will still buy and what they will spend, with a past moment as a test."""
+    return lifetime.customer_lifetime_value(clean(spark, tables_dir), horizon)
+
+
 def price_change_points(spark: SparkSession, tables_dir: str, penalty: float = prices.PENALTY) -> DataFrame:
     """When each product's price changed for good, and by how much."""
     return prices.price_change_points(branch_clean(spark, tables_dir), penalty)
