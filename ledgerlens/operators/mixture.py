@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.clustering import K, MAX_ROUNDS, SEED, fit_kmeans
 from ledgerlens.session import checkpointed

@@ -14,7 +14,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import segment_expression
 from ledgerlens.operators import affinity

@@ -1,7 +1,6 @@
 """Cross-selling rules against a plain search through all sets of products."""
 
 from fractions import Fraction
-from itertools import combinations
 
 import pytest
 
