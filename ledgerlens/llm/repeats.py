@@ -80,7 +80,7 @@ class Places:
 
 def merged(doc, key, start, end):
     """Ranges of one document that touch or overlap, joined."""
-    order = np.lexsort((start, key, doc))
+    order = np.lexsort((end, start, key, doc))
     doc, key, start, end = doc[order], key[order], start[order], end[order]
     if not len(doc):
         return doc, key, start, end
