@@ -2,10 +2,9 @@
 
 Anchors are the places whose short strings hash lowest within some window
 (minimizers).  Equal windows have equal minimizers, so windows can only repeat around
-anchors that repeat.  What a whole context settles needs no further look.  For the rest, the contexts
-themselves are sorted by anchor and document, and every window in them is looked up among those
-of the documents before.  An anchor with very many contexts would hold up one task, so its windows are
-dealt out by their own hashes instead.
+anchors that repeat.  What a whole context settles needs no further look.  Of the rest, every window
+whose minimizer repeats is compared by its own hash, so the work for one anchor spreads over all tasks
+and grows with the texts that hold it, not with their pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import repeats
@@ -22,10 +21,7 @@ from ledgerlens.llm.fingerprints import Powers, Rolling, covered, mix, text_byte
 from ledgerlens.llm.tables import stored
 
 CHUNK_BYTES = 1 << 20
-#: Most open contexts of one anchor that are compared in one task.
-CROWD = 1000
 _VALUES = np.random.default_rng(5).integers(0, 1 << 64, 256, dtype=np.uint64)
-_CONTEXTS = "anchor long, doc_id long, text_key long, start int, context binary"
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -47,6 +43,12 @@ def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(_sliding(around, width, np.maximum) == hashes)
 
 
+def _short_hashes(rolling: Rolling, length: int, size: int) -> np.ndarray:
+    """A 32-bit hash of each run of ``size`` bytes."""
+    at = np.arange(length - size + 1)
+    return (rolling.of(at, at + size) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+
+
 def _byte_chunks(batches: Iterator[pa.RecordBatch], window: int):
     rows, parts, starts, held = [], [], [], 0
     for batch in batches:
@@ -73,8 +75,7 @@ def _anchor_places(window: int):
         powers, found = Powers(), repeats.Places()
         for data, rows, starts in _byte_chunks(batches, window):
             rolling = Rolling(_VALUES[np.frombuffer(data, np.uint8)], powers)
-            at = np.arange(len(data) - size + 1)
-            short = (rolling.of(at, at + size) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+            short = _short_hashes(rolling, len(data), size)
             at = minimizers(short, reach + 1)
             doc = np.searchsorted(starts, at, "right") - 1
             begin, end = starts[doc], np.append(starts[1:], len(data))[doc]
@@ -90,72 +91,30 @@ def _anchor_places(window: int):
     return places
 
 
-def _open_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans = batch.column(3)
-        for i, text in enumerate(text_bytes(batch.column(2))):
-            own = spans[i].values
-            start, end = (own.field(k).to_numpy() for k in (0, 1))
-            same = np.ones(len(start), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [own.field(2), pa.array(same * batch.column(0)[i].as_py()), pa.array(same * batch.column(1)[i].as_py()),
-                 own.field(0), pa.array([text[a:b] for a, b in zip(start, end)], pa.binary())],
-                names=[x.split()[0] for x in _CONTEXTS.split(", ")])
-
-
-def _repeated_windows(window: int):
-    """Windows of contexts (sorted by anchor, then document) that an earlier document has."""
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
-        # Hashes of the windows around the anchor at hand, with the first document of each.
-        last, seen, firsts = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for whole in batches:
-            for offset in range(0, whole.num_rows, 20_000):
-                batch = whole.slice(offset, 20_000)
-                anchor, doc, key, start = (batch.column(i).to_numpy() for i in range(4))
-                texts = batch.column(4).to_pylist()
-                sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-                rolling = Rolling(_VALUES[np.frombuffer(b"".join(texts), np.uint8)], powers)
-                counts = np.maximum(sizes - window + 1, 0)
-                row = np.repeat(np.arange(len(texts)), counts)
-                within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                at = (np.cumsum(sizes) - sizes)[row] + within
-                # Windows only meet those around the same anchor.
-                hashes = rolling.of(at, at + window) ^ mix(anchor.view(np.uint64))[row]
-                if last is None or last != anchor[0]:
-                    seen, firsts = seen[:0], firsts[:0]
-                every = np.concatenate([seen, hashes])
-                docs = np.concatenate([firsts, doc[row]])
-                order = np.lexsort((docs, every))
-                new = np.ones(len(order), bool)
-                new[1:] = every[order][1:] != every[order][:-1]
-                first = np.empty(len(order), np.int64)
-                first[order] = docs[order][new][np.cumsum(new) - 1]
-                repeated = np.flatnonzero(first[len(seen):] < doc[row])
-                begin = start[row[repeated]] + within[repeated]
-                found = repeats.merged(doc[row[repeated]], key[row[repeated]], begin, begin + window)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                    names=["doc_id", "text_key", "start", "end"])
-                last = anchor[-1]
-                kept = order[new]
-                of_last = np.concatenate([np.full(len(seen), anchor[0]), anchor[row]])[kept] == last
-                seen, firsts = every[kept][of_last], docs[kept][of_last]
-    return judge
-
-
-def _crowded_windows(window: int):
-    """Every window inside the given contexts of each document."""
+def _open_windows(window: int):
+    """The windows of each text whose minimizer is one of the given open places."""
+    size = max(1, window * 2 // 5)
+    reach = window - size
+
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, found = Powers(), repeats.Places()
         for batch in batches:
             ids, keys = (batch.column(i).to_numpy() for i in (0, 1))
             spans = repeats.span_arrays(batch.column(3))
             for doc, key, text, (start, end) in zip(ids, keys, text_bytes(batch.column(2)), spans):
-                at = np.flatnonzero(covered(len(text), start, end - window + 1))
-                hashes = Rolling(_VALUES[np.frombuffer(text, np.uint8)], powers).of(at, at + window)
-                yield from found.add(np.zeros_like(hashes), hashes, np.full(len(at), doc), np.full(len(at), key),
-                                     at, at + window)
+                rolling = Rolling(_VALUES[np.frombuffer(text, np.uint8)], powers)
+                short = _short_hashes(rolling, len(text), size)
+                # A context reaches equally far from its place, but for the ends of the text.
+                cut = (start == 0) & (end == len(text))
+                known = np.where(start > 0, start + reach, end - window)[~cut]
+                is_open = np.full(len(short), cut.any())
+                is_open[known] = True
+                least = _sliding(short, reach + 1, np.minimum)
+                # Hashes have 32 bits, so places that are not open get a larger number.
+                of_open = _sliding(np.where(is_open, short.astype(np.int64), 1 << 32), reach + 1, np.minimum)
+                at = np.flatnonzero(of_open == least)
+                hashes = mix(rolling.of(at, at + window))
+                yield from found.add(hashes, hashes, np.full(len(at), doc), np.full(len(at), key), at, at + window)
         yield from found.flush()
 
     return places
@@ -165,22 +124,13 @@ def repeated_strings(docs: DataFrame, window: int = 50) -> DataFrame:
     """Byte ranges per text covered by ``window``-byte strings that also start in a document
     with a smaller ``doc_id``; columns as for repeated word passages."""
     texts = repeats.identified(docs)
-    crowded = F.count_if(~F.col("settled")).over(Window.partitionBy("anchor")) > CROWD
-    judged = stored(repeats.judged_anchors(texts.mapInArrow(_anchor_places(window), repeats.PLACES_DDL))
-                    .withColumn("crowded", crowded), "string-anchors")
-
-    def with_places(places: DataFrame) -> DataFrame:
-        return texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans")
-
-    contexts = (with_places(repeats.by_document(judged.where("NOT settled AND NOT crowded"), "anchor"))
-                .mapInArrow(_open_contexts, _CONTEXTS))
-    found = stored(contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-                   .mapInArrow(_repeated_windows(window), "doc_id long, text_key long, start int, end int"),
-                   "string-windows")
-    windows = (with_places(repeats.by_document(judged.where("NOT settled AND crowded")))
-               .mapInArrow(_crowded_windows(window), repeats.PLACES_DDL))
-    return (judged.where("settled").drop("settled", "anchor", "crowded").unionByName(found)
-            .unionByName(stored(repeats.judged_windows(windows), "crowded-windows")))
+    judged = stored(repeats.judged_anchors(texts.mapInArrow(_anchor_places(window), repeats.PLACES_DDL)),
+                    "string-anchors")
+    places = repeats.by_document(judged.where("NOT settled"))
+    windows = (texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans")
+               .mapInArrow(_open_windows(window), repeats.PLACES_DDL))
+    return (judged.where("settled").drop("settled", "anchor")
+            .unionByName(stored(repeats.judged_windows(windows), "string-windows")))
 
 
 def _kept(at_text: int, at_spans: int):

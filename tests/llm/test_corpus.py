@@ -24,6 +24,7 @@ from ledgerlens.llm import (
     near_dedup,
     quality_rules,
     recurrent_lm,
+    repeats,
     substring_dedup,
     toxicity,
     warc,
@@ -101,25 +102,21 @@ def test_repeated_strings(docs, rows, nothing):
     assert byte_dedup.string_report(nothing).count() == 0
 
 
-def test_a_common_string_does_not_meet_in_one_task(spark, monkeypatch):
+def test_a_string_common_to_all_texts(spark):
     rng = random.Random(12)
     data = {i: f"{prose(rng, 12)} a phrase of more than fifty bytes that stands in every one of the texts {prose(rng, 12)}".encode() for i in range(1500)}
     data[1500] = data[3].decode()[5:].encode()
-    judge = byte_dedup._repeated_windows
-
-    def watched(window):
-        def check(batches):
-            held = list(batches)
-            assert max(Counter(a for b in held for a in b.column(0).to_pylist()).values(), default=0) <= 1000
-            yield from judge(window)(held)
-        return check
-
-    monkeypatch.setattr(byte_dedup, "_repeated_windows", watched)
     table = spark.createDataFrame([(i, t.decode()) for i, t in data.items()], "doc_id long, text string")
     got = {r.doc_id: r.n_removed for r in byte_dedup.string_report(table).collect()}
     assert got == {i: mask.sum() for i, mask in removed(data, 50).items()} and got[1500] > 100
 
 
+def test_ranges_with_one_start_join_to_the_longest():
+    doc, key = np.zeros(3, np.int64), np.zeros(3, np.int64)
+    joined = repeats.merged(doc, key, np.array([0, 0, 0]), np.array([62, 50, 51]))
+    assert [x.tolist() for x in joined] == [[0], [0], [0], [62]]
+
+
 def test_near_duplicates(docs, rows, nothing):
     def shingles(text):
         own = (text or "").lower().split()
