@@ -14,7 +14,7 @@ confirmed on the full shingle sets.
 Groups of copies never turn into all their pairs.  Equal sets are one member.
 Within a key, all members first try one link to its first document.  Only
 members that this leaves in different components are compared with each other,
-in blocks.
+in blocks, and a block tells one link for each component that it joins to another.
 """
 
 from __future__ import annotations
@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.fingerprints import Shingles, lower_ascii_words, text_bytes
+from ledgerlens.llm.fingerprints import Shingles, among, lower_ascii_words, text_bytes
 from ledgerlens.llm.tables import stored
 
 PLACES, CHUNK = 240, 6
 CHUNKS = 12
 #: Members of one key compared in one group; larger keys are cut into blocks.
 BLOCK = 1024
+#: Shingles that the members of a block have together on average, at most.
+BLOCK_SHINGLES = 4_000_000
 _MULTIPLIERS = (np.random.default_rng(20240229).integers(0, 1 << 32, PLACES, dtype=np.uint64)
                 .astype(np.uint32) | np.uint32(1))
 
@@ -74,6 +76,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 2000)
             ids = part.column(0).to_numpy()
             places = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint16)
+            sizes = part.column(2).to_numpy().astype(np.int32)
             chunks = (places.reshape(len(ids), PLACES)[:, :CHUNKS * CHUNK]
                       .reshape(len(ids), CHUNKS, CHUNK).astype(np.uint64) + np.uint64(1))
             terms = chunks * factors
@@ -82,8 +85,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = (keys.reshape(len(ids), -1) ^ salt).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.ravel()), pa.array(np.repeat(ids, keys.shape[1])),
-                 pa.array(np.tile(np.arange(keys.shape[1], dtype=np.int32), len(ids)))],
-                names=["key", "doc_id", "slot"])
+                 pa.array(np.tile(np.arange(keys.shape[1], dtype=np.int32), len(ids))),
+                 pa.array(np.repeat(sizes, keys.shape[1]))],
+                names=["key", "doc_id", "slot", "size"])
 
 
 def _shingle_sets(size: int):
@@ -121,56 +125,92 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_similar(percent), "a long, b long"))
 
 
-def _close_pairs(percent: int):
-    """Pairs of one key in different components whose signatures are close.
+def _close_partners(group: pa.Table, component: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of one key, the later rows in other components whose signatures are close.
 
-    A pair is told only under the first key that it shares.
+    A pair is told only under the first key that it shares.  ``component`` may
+    change between two rows, which spares the pairs that it unites.
     """
     share = percent / 100
     least = PLACES * share - 3.3 * (PLACES * share * (1 - share)) ** 0.5
-
-    def compare(group: pa.Table) -> pa.Table:
-        ids, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
-        slot = int(group["slot"][0].as_py())
-        places = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint16)
-        places = places.reshape(len(ids), PLACES)
-        across = block.min() != block.max()
-        found = []
-        for i in range(len(ids) - 1):
-            others = component[i + 1:] != component[i]
-            if across:
-                others &= block[i + 1:] != block[i]
-            others = np.flatnonzero(others) + i + 1
+    block, slot = group["block"].to_numpy(), int(group["slot"][0].as_py())
+    places = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint16).reshape(-1, PLACES)
+    across = block.min() != block.max()
+    for i in range(len(places) - 1):
+        others = component[i + 1:] != component[i]
+        if across:
+            others &= block[i + 1:] != block[i]
+        others = np.flatnonzero(others) + i + 1
+        if not len(others):
+            continue
+        equal = places[others] == places[i]
+        near = equal.sum(axis=1) >= least
+        others, equal = others[near], equal[near, :CHUNKS * CHUNK].reshape(-1, CHUNKS, CHUNK)
+        chunk = (equal.sum(axis=2) >= CHUNK - 1).argmax(axis=1)
+        left_out = (~equal[np.arange(len(others)), chunk]).argmax(axis=1)
+        others = others[chunk * CHUNK + left_out == slot]
+        if len(others):
+            yield i, others
+
+
+def _with_partners(percent: int):
+    """The rows of one key that are close to a row of another component."""
+    def choose(group: pa.Table) -> pa.Table:
+        chosen = np.zeros(group.num_rows, bool)
+        for i, others in _close_partners(group, group["component"].to_numpy(), percent):
+            chosen[i] = chosen[others] = True
+        return group.filter(pa.array(chosen))
+    return choose
+
+
+def _links_within(percent: int):
+    """Links that unite the components of one key, each confirmed on the full shingle sets."""
+    def link(group: pa.Table) -> pa.Table:
+        ids, component = group["doc_id"].to_numpy(), group["component"].to_numpy().copy()
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in group["shingles"]]
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        found = [np.zeros((0, 2), np.int64)]
+        for i, others in _close_partners(group, component, percent):
+            # Sets of very different sizes cannot be similar.
+            low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            others = others[100 * low >= percent * high]
             if not len(others):
                 continue
-            equal = places[others] == places[i]
-            near = equal.sum(axis=1) >= least
-            others, equal = others[near], equal[near, :CHUNKS * CHUNK].reshape(-1, CHUNKS, CHUNK)
-            chunk = (equal.sum(axis=2) >= CHUNK - 1).argmax(axis=1)
-            left_out = (~equal[np.arange(len(others)), chunk]).argmax(axis=1)
-            others = others[chunk * CHUNK + left_out == slot]
-            found.append(np.column_stack([np.full(len(others), ids[i]), ids[others]]))
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            shared = np.add.reduceat(among(np.concatenate([sets[j] for j in others]), sets[i]), starts, dtype=np.int64)
+            others = others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]
+            joined, first = np.unique(component[others], return_index=True)
+            found.append(np.column_stack([np.full(len(first), ids[i]), ids[others[first]]]))
+            component[np.isin(component, joined)] = component[i]
+        pairs = np.concatenate(found)
         return pa.table({"a": pairs.min(axis=1, initial=2**63 - 1), "b": pairs.max(axis=1, initial=-2**63)})
-    return compare
+    return link
 
 
-def _remaining_pairs(members: DataFrame, sketches: DataFrame, linked: DataFrame,
+def _remaining_links(members: DataFrame, sketches: DataFrame, sets: DataFrame, linked: DataFrame,
                      percent: int) -> DataFrame:
-    """Close pairs between the components that the first links have left."""
+    """Links between the components that the first links have left.
+
+    Every set travels once to each group that it is compared in, and a group tells
+    no more links than it has members.
+    """
     labelled = (members.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int")
     split = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("size"))
-             .where("low <> high").select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+                                         blocks.alias("blocks"))
+             .where("low <> high").select("key", "blocks"))
     # Each block of a key meets each other block once; most keys have one block.
     dealt = (labelled.join(split, "key")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("pair", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")))
-    return (dealt.join(sketches.select("doc_id", "signature"), "doc_id")
-            .select("key", "pair", "slot", "doc_id", "component", "block", "signature")
-            .groupBy("key", "pair").applyInArrow(_close_pairs(percent), "a long, b long"))
+    close = stored(dealt.join(sketches.select("doc_id", "signature"), "doc_id")
+                   .select("key", "pair", "slot", "doc_id", "component", "block", "signature")
+                   .groupBy("key", "pair").applyInArrow(_with_partners(percent), "key long, pair int, slot int, "
+                                                        "doc_id long, component long, block int, signature binary"),
+                   "close-members")
+    return close.join(sets, "doc_id").groupBy("key", "pair").applyInArrow(_links_within(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -189,9 +229,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                                        "set_hash binary, signature binary"), "sketches")
     known = sketches.where("doc_id IS NOT NULL AND set_hash IS NOT NULL")
     equal = known.groupBy("set_hash").agg(F.min("doc_id").alias("first"),
-                                          F.first("signature").alias("signature"))
-    singles = stored(equal.select(F.col("first").alias("doc_id"), "signature"), "distinct-sets")
-    keys = singles.mapInArrow(_keys, "key long, doc_id long, slot int")
+                                          F.first("signature").alias("signature"),
+                                          F.first("n_shingles").alias("size"))
+    singles = stored(equal.select(F.col("first").alias("doc_id"), "signature", "size"), "distinct-sets")
+    keys = singles.mapInArrow(_keys, "key long, doc_id long, slot int, size int")
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first <> last").select("key", "first"))
     members = stored(keys.join(shared, "key"), "shared-keys")
@@ -203,8 +244,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
              .groupBy("doc_id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
              .select("a", F.col("doc_id").alias("b")))
     links = stored(_confirmed(tries, sets, percent), "first-links")
-    rest = stored(_remaining_pairs(members, singles, components(links), percent), "close-pairs")
-    links = links.unionByName(_confirmed(rest, sets, percent))
+    links = links.unionByName(_remaining_links(members, singles, sets, components(links), percent))
     groups = components(links).withColumnRenamed("node", "first")
     found = (equal.select("set_hash", "first").join(groups, "first", "left")
              .select("set_hash", F.coalesce("component", "first").alias("component_id")))
