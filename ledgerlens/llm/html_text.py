@@ -39,6 +39,8 @@ NOISE_NAMES = frozenset("ad ads advert adverts advertisement sponsor sponsored p
                         "breadcrumb breadcrumbs pagination comment comments respond disqus share sharing social "
                         "related recommended footer masthead toolbar widget search login signup complementary "
                         "contentinfo".split())
+#: First or last words of names that tell a state, not a part of the page.
+STATE_WORDS = frozenset("has with no open closed enabled disabled".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 
 #: A branch is judged where its host has this many pages with it.
@@ -55,10 +57,16 @@ _SPACE = re.compile(r"\s+")
 def _is_noise(tag: str, attributes: str) -> bool:
     if tag in NOISE_TAGS:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    names = re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower())
-    return not NOISE_NAMES.isdisjoint(names)
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        # The outer words say what a thing is: left-sidebar, comment-list.  Names like has-sidebar or comments-open
+        # only tell the state of what they stand on.
+        words = re.findall(r"[a-z]+", name)
+        if words and words[0] not in STATE_WORDS and words[-1] not in STATE_WORDS:
+            if words[0] in NOISE_NAMES or words[-1] in NOISE_NAMES:
+                return True
+    return False
 
 
 def blocks(page: str) -> Iterator[tuple[str, bool, str]]:

@@ -310,6 +310,14 @@ def test_article_text(spark):
     assert got == {i: f"Story {i}" for i in range(5)} | {9: "A & B\nOne bold line\n2 < 3", 10: ""}
 
 
+@pytest.mark.parametrize("name, kept", [
+    ("has-sidebar", True), ("elementor-widget-container", True), ("post comments-open", True), ("story", True),
+    ("left-sidebar", False), ("comment-list", False), ("nav-primary", False), ("box ad", False), ("cookie_notice", False)])
+def test_names_of_page_furniture(name, kept):
+    found = [text for *_, text in html_text.blocks(f'<body><div class="{name}"><p>The story.</p></div></body>')]
+    assert found == ["The story."] * kept
+
+
 def test_articles_are_judged_like_the_rest_of_a_page(spark):
     # Made-up pages: the story stands beside an article that is a teaser, or below a notice inside the article.
     beside = "<article>Read our guide</article><div class=b>Story {}</div>"
