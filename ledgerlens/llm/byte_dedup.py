@@ -4,7 +4,8 @@ Anchors are the places whose short strings hash lowest within some window
 (minimizers).  Equal windows have equal minimizers, so windows can only repeat around
 anchors that repeat.  What a whole context settles needs no further look.  Of the rest, every window
 whose minimizer repeats is compared by its own hash, so the work for one anchor spreads over all tasks
-and grows with the texts that hold it, not with their pairs.
+and grows with the texts that hold it, not with their pairs.  Each round compares the windows of one share
+of the hashes, so that the disk never holds more than that share.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from ledgerlens.llm.fingerprints import Powers, Rolling, covered, mix, text_byte
 from ledgerlens.llm.tables import stored
 
 CHUNK_BYTES = 1 << 20
+#: Shares of the windows that are compared one after the other.
+ROUNDS = 2
 _VALUES = np.random.default_rng(5).integers(0, 1 << 64, 256, dtype=np.uint64)
 
 
@@ -91,8 +94,9 @@ def _anchor_places(window: int):
     return places
 
 
-def _open_windows(window: int):
-    """The windows of each text whose minimizer is one of the given open places."""
+def _open_windows(window: int, share: int, shares: int):
+    """The windows of each text whose minimizer is one of the given open places, and whose hash
+    falls to ``share`` of ``shares``."""
     size = max(1, window * 2 // 5)
     reach = window - size
 
@@ -114,6 +118,8 @@ def _open_windows(window: int):
                 of_open = _sliding(np.where(is_open, short.astype(np.int64), 1 << 32), reach + 1, np.minimum)
                 at = np.flatnonzero(of_open == least)
                 hashes = mix(rolling.of(at, at + window))
+                now = hashes % np.uint64(shares) == share
+                hashes, at = hashes[now], at[now]
                 yield from found.add(hashes, hashes, np.full(len(at), doc), np.full(len(at), key), at, at + window)
         yield from found.flush()
 
@@ -127,10 +133,12 @@ def repeated_strings(docs: DataFrame, window: int = 50) -> DataFrame:
     judged = stored(repeats.judged_anchors(texts.mapInArrow(_anchor_places(window), repeats.PLACES_DDL)),
                     "string-anchors")
     places = repeats.by_document(judged.where("NOT settled"))
-    windows = (texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans")
-               .mapInArrow(_open_windows(window), repeats.PLACES_DDL))
-    return (judged.where("settled").drop("settled", "anchor")
-            .unionByName(stored(repeats.judged_windows(windows), "string-windows")))
+    still_open = texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "spans")
+    found = judged.where("settled").drop("settled", "anchor")
+    for share in range(ROUNDS):
+        windows = still_open.mapInArrow(_open_windows(window, share, ROUNDS), repeats.PLACES_DDL)
+        found = found.unionByName(stored(repeats.judged_windows(windows), "string-windows"))
+    return found
 
 
 def _kept(at_text: int, at_spans: int):

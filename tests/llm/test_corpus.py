@@ -102,6 +102,19 @@ def test_repeated_strings(docs, rows, nothing):
     assert byte_dedup.string_report(nothing).count() == 0
 
 
+def test_each_round_compares_its_share_of_the_windows():
+    text, window = prose(random.Random(3), 400), 50
+    spans = pa.array([[{"start": 0, "end": len(text.encode())}]], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([2]), pa.array([text]), spans], ["doc_id", "text_key", "text", "spans"])
+
+    def starts(share, shares):
+        found = byte_dedup._open_windows(window, share, shares)(iter([batch]))
+        return sorted(x for part in found for x in part.column("start").to_pylist())
+
+    every, halves = starts(0, 1), [starts(i, 2) for i in (0, 1)]
+    assert every == sorted(halves[0] + halves[1]) and max(map(len, halves)) < 0.6 * len(every)
+
+
 def test_a_string_common_to_all_texts(spark):
     rng = random.Random(12)
     data = {i: f"{prose(rng, 12)} a phrase of more than fifty bytes that stands in every one of the texts {prose(rng, 12)}".encode() for i in range(1500)}
