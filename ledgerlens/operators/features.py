@@ -1,10 +1,9 @@
 """Per-customer recency, frequency, monetary (RFM) and basket features.
 
-All per-customer figures, the country included (the most frequent country
-text, a hash-aggregable ``mode``), come from one fused aggregate keyed by
-``customer_id``.  Spark runs it as a partial aggregate in every task followed
-by one shuffle of per-task partial rows, so a wholesale account holding a
-large share of all lines still sends one row per task.  The reference date is
+Per-customer figures come from hash aggregates keyed by ``customer_id``, one
+for sums and the country, one for distinct invoices and codes.  Spark runs
+each as a partial aggregate in every task before its shuffle, so a wholesale
+account holding a large share of all lines still sends few rows per task.  The reference date is
 a one-row aggregate joined back as a broadcast row, never a value pulled to
 the Spark driver, so the whole computation stays one lazy plan.
 """
@@ -69,23 +68,37 @@ def rfm_aggregates(lines: DataFrame) -> DataFrame:
 
 
 def customer_aggregates(clean: DataFrame) -> DataFrame:
-    """Per-customer aggregates of the clean lines, in one pass.
+    """Per-customer aggregates of the clean lines.
 
     last and first dated time, distinct invoices, exact spend, quantity and
     price sums, line count, distinct codes and the most frequent country.
     Every feature table is derived from this one (small) table.
+
+    Sums are taken per customer and country, whose line counts then name the
+    country.  Distinct invoices and codes do not need de-duplicated lines, so
+    they are folded straight from the scan.  Both keep to plain hash
+    aggregates: together they would carry every sum along with every code.
     """
-    return clean.groupBy(F.col("customer_id").alias("CustomerID")).agg(
+    sums = ("spend", "quantity_sum", "price_sum", "lines")
+    by_country = clean.groupBy("customer_id", "country").agg(
         F.max("invoice_date").alias("last_ts"),
         F.min("invoice_date").alias("first_ts"),
-        F.count_distinct("invoice_no").alias("frequency"),
         F.sum("total_price").alias("spend"),
         F.sum("quantity").alias("quantity_sum"),
         F.sum("unit_price").alias("price_sum"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("stock_code").alias("product_variety"),
-        F.mode("country", deterministic=True).alias("country"),
     )
+    most_lines = F.min(F.when(F.col("country").isNotNull(), F.struct(-F.col("lines"), "country")))
+    figures = by_country.groupBy(F.col("customer_id").alias("CustomerID")).agg(
+        F.max("last_ts").alias("last_ts"), F.min("first_ts").alias("first_ts"),
+        *[F.sum(c).cast(by_country.schema[c].dataType).alias(c) for c in sums],
+        most_lines["country"].alias("country"))
+    variety = clean.groupBy(F.col("customer_id").alias("CustomerID")).agg(
+        F.count_distinct("invoice_no").alias("frequency"),
+        F.count_distinct("stock_code").alias("product_variety"))
+    return figures.join(variety, "CustomerID").select(
+        "CustomerID", "last_ts", "first_ts", "frequency", "spend", "quantity_sum", "price_sum",
+        "lines", "product_variety", "country")
 
 
 def _days_between(later: Column, earlier: Column) -> Column:

@@ -150,3 +150,16 @@ def test_basket_sizes(raw):
         ("2011-12", "Champion", 1, 1.0, 1.0, 1.0, 500.0, 500.0, 500.0),
         ("2011-06", "At-Risk Customer", 1, 1.0, 1.0, 1.0, 999.0, 999.0, 999.0),
         ("2011-11", "New / One-Time", 1, 1.0, 1.0, 1.0, 30.0, 30.0, 30.0)}
+
+
+def test_customer_aggregates_fold_by_hash(spark):
+    """An object aggregate would sort all lines once a task sees more than a few customers."""
+    # Lines made up for the test; both countries have two lines, so the smaller text wins.
+    rows = [("1", "A", "France"), ("1", "B", "Belgium"), ("2", "A", "Belgium"), ("3", "C", "France"), ("3", "D", None),
+            ("3", "E", None), ("3", "F", None)]
+    raw = spark.createDataFrame([(i, c, "x", "1", "2011-12-01", "2.00", "7", land) for i, c, land in rows],
+                                ", ".join(f"{c} string" for c in cl.RAW_COLUMNS))
+    table = ft.customer_aggregates(cl.clean_transactions(raw))
+    row = table.first()
+    assert (row.frequency, row.product_variety, row.lines, row.spend, row.country) == (3, 6, 7, 14, "Belgium")
+    assert "ObjectHashAggregate" not in table._jdf.queryExecution().executedPlan().toString()
