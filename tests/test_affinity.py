@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 
 from helpers import data_dir, normalize, spark_rows
-from ledgerlens.operators.affinity import product_rules
+from ledgerlens.operators.affinity import frequent_sets, product_rules
 from ledgerlens.plans import catalog as q
 
 LINE = "invoice_no string, stock_code string"
@@ -59,3 +59,11 @@ def test_bounds_include_equality_and_sets_have_any_size(spark):
 
 def test_no_baskets_no_rules(spark):
     assert product_rules(spark.createDataFrame([("1", None)], LINE)).count() == 0
+
+
+def test_equal_baskets_count_as_often_as_they_occur(spark):
+    # Made-up baskets: 40 with a, b and c, 30 with b, c and d, and 20 with a alone.
+    kinds = ["abc"] * 40 + ["bcd"] * 30 + ["a"] * 20
+    held = spark.createDataFrame([(f"{i}", code) for i, kind in enumerate(kinds) for code in kind], LINE)
+    got = {"".join(items): baskets for items, baskets in spark_rows(frequent_sets(held, 31))}
+    assert got == {"a": 60, "b": 70, "c": 70, "ab": 40, "ac": 40, "bc": 70, "abc": 40}
