@@ -1,8 +1,9 @@
 """How often each customer will still buy, and what they will spend.
 
 The invoices of a coming period are counts, so they follow a Poisson model whose rate depends on how
-the customer bought before.  It is fitted by likelihood on the period that ends at the moment
-it estimates from, so nothing later is known to it.  Each invoice is expected to be worth the
+the customer bought before.  The rate is taken per recent invoice, so that an account with a large
+part of all invoices is one customer among others.  The model is fitted by likelihood on the period that
+ends at the moment it estimates from, so nothing later is known to it.  Each invoice is expected to be worth the
 customer's average one.
 """
 
@@ -29,12 +30,15 @@ def _estimated(rows: DataFrame, past: DataFrame) -> DataFrame:
         known = F.lit(customers > 0)
         return rows.select("*", F.when(known, 0.0).otherwise(0.5).alias("p_active"),
                            F.when(known, 0.0).otherwise(F.col("recent").cast("double")).alias("expected_invoices"))
-    past = past.select("inputs", F.col("later_invoices").cast("double").alias("count"), (~F.col("churned")).cast("double").alias("came"))
-    rate = GeneralizedLinearRegression(family="poisson", link="log", featuresCol="inputs", labelCol="count", regParam=0.001,
-                                       predictionCol="expected_invoices").fit(past)
+    # Half an invoice more, as customers without a recent one come back too.
+    usual = F.col("recent") + 0.5
+    past = past.select("inputs", usual.alias("usual"), (F.col("later_invoices") / usual).alias("change"), (~F.col("churned")).cast("double").alias("came"))
+    rate = GeneralizedLinearRegression(family="poisson", link="log", featuresCol="inputs", labelCol="change", weightCol="usual",
+                                       regParam=0.001, predictionCol="expected_change").fit(past)
     active = LogisticRegression(featuresCol="inputs", labelCol="came", regParam=0.002, rawPredictionCol="raw",
                                 predictionCol="guess", probabilityCol="chances").fit(past)
-    return active.transform(rate.transform(rows)).withColumn("p_active", vector_to_array("chances")[1])
+    return (active.transform(rate.transform(rows)).withColumn("p_active", vector_to_array("chances")[1])
+            .withColumn("expected_invoices", F.col("expected_change") * usual))
 
 
 def customer_lifetime_value(clean: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

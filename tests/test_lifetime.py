@@ -3,6 +3,8 @@
 import datetime as dt
 
 from helpers import assert_same, data_dir, duck
+from ledgerlens.operators.churn import _with_features
+from ledgerlens.operators.lifetime import _estimated
 from ledgerlens.operators import lifetime
 from ledgerlens.operators.cleaning import CLEAN_LINES_SQL
 from ledgerlens.operators.features import REFERENCE_DATE_SQL
@@ -49,3 +51,15 @@ def test_a_short_history_repeats_itself(spark):
     got = lifetime.customer_lifetime_value(frame.withColumn("total_price", frame.price.cast("decimal(20,2)"))).collect()
     assert sorted((r.CustomerID, r.p_active, r.expected_invoices, r.expected_GBP, r.actual_GBP) for r in got) == [
         ("x", 0.5, 1.0, 10.0, None), ("y", 0.5, 2.0, 12.0, None)]
+
+
+def test_an_account_with_most_invoices_leaves_the_model_usable(spark):
+    # Customers made up for the test: 300 who buy now and then, and an account with a million invoices.
+    rows = [(f"{i}", float(i % 90), 400.0 + i, 2 + i % 9, 50.0 * (1 + i % 7), i % 4, i % 3 == 0, i % 3 * (1 + i % 2)) for i in range(300)]
+    rows.append(("big", 0.0, 800.0, 2_500_000, 9e9, 1_000_000, False, 1_100_000))
+    known = _with_features(spark.createDataFrame(rows, (
+        "CustomerID string, recency double, tenure double, frequency bigint, monetary double, recent bigint, "
+        "churned boolean, later_invoices bigint")))
+    got = {r.CustomerID: r.expected_invoices for r in _estimated(known, known).collect()}
+    assert abs(got.pop("big") - 1_100_000) < 11_000
+    assert max(got.values()) < 20
