@@ -14,6 +14,7 @@ round.  Scoring carries the state through a document from beginning to end.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -36,6 +37,8 @@ HIDDEN, WINDOW = 24, 32
 #: Fills windows up after the end of a text.
 PAD = 255
 SMOOTHING = 0.1
+#: Documents that go through the network side by side: with few of them, most time goes into starting each operation.
+SCORED_TOGETHER = 4096
 ROUNDS = 3
 
 
@@ -71,32 +74,58 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield told(counts)
 
 
+class WordClasses(dict):
+    """The class of each word, given the classes of frequent words by hash."""
+
+    def __init__(self, own: dict[int, int]) -> None:
+        self._own = own
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        kind = self._own.get(_hash(word)) if word else OWN_CLASSES + END
+        kind = self[word] = OWN_CLASSES + _ending(word) if kind is None else kind
+        return kind
+
+
 class Lexicon(dict):
-    """Per word: its class, the log10 of its count with smoothing, its count, and its hash.
+    """The place of each word in three columns: its class, its count, and its hash.
 
     A word that the task does not hold has count -1; its count is joined later.
     """
 
     def __init__(self, held: dict[int, int], own: dict[int, int]) -> None:
         self._held, self._own = held, own
+        self.renew(0)
 
-    def __missing__(self, word: bytes) -> tuple[int, float, int, int]:
-        if len(self) > 300_000:
+    def renew(self, above: int = 300_000) -> None:
+        """Forget all words if there are ``above`` or more; places given before are void then."""
+        if len(self) >= above:
             self.clear()
+            self.kinds, self.counts, self.keys = array("B"), array("q"), array("q")
+
+    def __missing__(self, word: bytes) -> int:
         key = _hash(word) if word else END_WORD
         n = self._held.get(key, -1)
-        kind = self._own.get(key, OWN_CLASSES + (_ending(word) if word else END))
-        self[word] = found = (kind, math.log10(n + SMOOTHING) if n >= 0 else 0.0, n, key)
-        return found
+        kind = self._own.get(key)
+        self.kinds.append(OWN_CLASSES + (_ending(word) if word else END) if kind is None else kind)
+        self.counts.append(n)
+        self.keys.append(key)
+        place = self[word] = len(self)
+        return place
 
 
-def _softmax_log(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=-1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
+def _exponentials(logits: np.ndarray) -> np.ndarray:
+    """exp of the logits less the largest of each row, which they lose in place."""
+    logits -= logits.max(axis=-1, keepdims=True)
+    return np.exp(logits)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function, written over its input."""
+    x = np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class GatedNetwork:
@@ -121,14 +150,40 @@ class GatedNetwork:
         return network
 
     def step(self, kinds: np.ndarray, h: np.ndarray):
-        w, x = self.parts, self.parts["inputs"][kinds]
-        gates = _sigmoid(x[:, :2 * HIDDEN] + h @ w["gates"])
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN:] + (reset * h) @ w["state"])
-        return h + update * (new - h), (kinds, h, update, reset, new)
+        gates, new = np.empty((len(h), 2 * HIDDEN), np.float32), np.empty((len(h), HIDDEN), np.float32)
+        return self._advance(self.parts["inputs"][kinds], h, gates, new), (gates, new)
+
+    def _advance(self, x: np.ndarray, h: np.ndarray, gates: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """The state after an input; fills in the update and reset gates and the proposed state."""
+        np.matmul(h, self.parts["gates"], out=gates)
+        gates += x[:, :2 * HIDDEN]
+        _sigmoid(gates)
+        np.matmul(gates[:, HIDDEN:] * h, self.parts["state"], out=new)
+        new += x[:, 2 * HIDDEN:]
+        np.tanh(new, out=new)
+        change = new - h
+        change *= gates[:, :HIDDEN]
+        change += h
+        return change
 
     def log_probabilities(self, h: np.ndarray) -> np.ndarray:
-        return _softmax_log(h @ self.parts["output"] + self.parts["bias"])
+        logits = self._logits(h)
+        sums = _exponentials(logits).sum(axis=-1, keepdims=True)
+        return logits - np.log(sums)
+
+    def _logits(self, h: np.ndarray) -> np.ndarray:
+        logits = h @ self.parts["output"]
+        logits += self.parts["bias"]
+        return logits
+
+    def target_scores(self, h: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log probability of one class after each state, a few thousand states at a time."""
+        found = np.empty(len(h), np.float32)
+        for at in range(0, len(h), 2048):
+            logits, wanted = self._logits(h[at:at + 2048]), targets[at:at + 2048]
+            sums = _exponentials(logits).sum(axis=-1)
+            found[at:at + 2048] = logits[np.arange(len(logits)), wanted] - np.log(sums)
+        return found
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss over windows (rows) by backpropagation through each."""
@@ -137,16 +192,18 @@ class GatedNetwork:
         known = np.flatnonzero(targets.ravel() != PAD)
         inputs = np.where(inputs == PAD, 0, inputs)
         states = np.zeros((len(inputs) + 1, len(windows), HIDDEN), np.float32)
-        update, reset, new = (np.empty_like(states[1:]) for _ in range(3))
-        for t, kinds in enumerate(inputs):
-            states[t + 1], (*_, update[t], reset[t], new[t]) = self.step(kinds, states[t])
+        gates, new = np.empty((*inputs.shape, 2 * HIDDEN), np.float32), np.empty_like(states[1:])
+        for t, x in enumerate(w["inputs"][inputs]):
+            states[t + 1] = self._advance(x, states[t], gates[t], new[t])
+        update, reset = gates[..., :HIDDEN], gates[..., HIDDEN:]
         back_all = np.zeros_like(new)
         back_all.reshape(-1, HIDDEN)[known] = self._output_gradient(
             made.parts, states[1:].reshape(-1, HIDDEN)[known], targets.ravel()[known])
         # What each gate passes back, for all steps at once; only the states depend on each other.
         before, deltas = states[:-1], np.empty((*new.shape[:2], 3 * HIDDEN), np.float32)
         by_new, by_update, by_reset = update * (1 - new * new), (new - before) * update * (1 - update), before * reset * (1 - reset)
-        back, state_back, gates_back = np.zeros_like(before[0]), w["state"].T, w["gates"].T
+        back, keep = np.zeros_like(before[0]), 1 - update
+        state_back, gates_back = np.ascontiguousarray(w["state"].T), np.ascontiguousarray(w["gates"].T)
         for t in reversed(range(len(inputs))):
             back = back + back_all[t]
             d = deltas[t]
@@ -154,7 +211,7 @@ class GatedNetwork:
             d_mixed = d[:, 2 * HIDDEN:] @ state_back
             d[:, :HIDDEN] = back * by_update[t]
             d[:, HIDDEN:2 * HIDDEN] = d_mixed * by_reset[t]
-            back = back * (1 - update[t]) + d_mixed * reset[t] + d[:, :2 * HIDDEN] @ gates_back
+            back = back * keep[t] + d_mixed * reset[t] + d[:, :2 * HIDDEN] @ gates_back
         deltas, before = deltas.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN)
         made.parts["state"][:] = (reset.reshape(-1, HIDDEN) * before).T @ deltas[:, 2 * HIDDEN:]
         made.parts["gates"][:] = before.T @ deltas[:, :2 * HIDDEN]
@@ -165,7 +222,8 @@ class GatedNetwork:
 
     def _output_gradient(self, g: dict[str, np.ndarray], h: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Adds the output's part to the gradient ``g``; gives the part of each state."""
-        error = np.exp(self.log_probabilities(h))
+        error = _exponentials(self._logits(h))
+        error /= error.sum(axis=-1, keepdims=True)
         error[np.arange(len(h)), targets] -= 1
         error /= max(1, len(h))
         g["output"] += h.T @ error
@@ -179,11 +237,11 @@ def _windows(held: dict[int, int], own: dict[int, int]):
     A text begins after an end.  A window begins with the last word of the one before.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(held, own)
+        classes = WordClasses(own)
         for batch in batches:
             found = []
             for text in text_bytes(batch.column(0)):
-                kinds = bytes([lexicon[w][0] for w in (b"", *lower_ascii_words(text), b"")])
+                kinds = bytes(map(classes.__getitem__, (b"", *lower_ascii_words(text), b"")))
                 found += [kinds[at:at + WINDOW].ljust(WINDOW, bytes([PAD])) for at in range(0, len(kinds) - 1, WINDOW - 1)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["kinds"])
     return cut
@@ -215,25 +273,28 @@ def _document_scores(held, own, weights: np.ndarray, class_mass: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, network = Lexicon(held, own), GatedNetwork(weights)
         for whole in batches:
-            for offset in range(0, whole.num_rows, 512):
-                batch = whole.slice(offset, 512)
-                kinds, base, n_known, rest, inside = [], [], [], [], []
+            for offset in range(0, whole.num_rows, SCORED_TOGETHER):
+                batch = whole.slice(offset, SCORED_TOGETHER)
+                lexicon.renew()
+                places, starts = array("q"), []
                 for text in text_bytes(batch.column(1)):
-                    found = [lexicon[w] for w in lower_ascii_words(text)]
-                    found.append(lexicon[b""])
-                    kind = np.fromiter((f[0] for f in found), np.uint8, len(found))
-                    logs = np.fromiter((f[1] for f in found), float, len(found))
-                    shared = kind >= OWN_CLASSES
-                    kinds.append(kind)
-                    base.append(logs.sum())
-                    inside.append((logs[shared] - log_mass[kind[shared]]).sum())
-                    n_known.append(sum(f[2] > 0 for f in found))
-                    rest.append([f[3] for f in found if f[2] < 0])
-                classes = _sequence_scores(network, kinds)
+                    starts.append(len(places))
+                    places.extend(map(lexicon.__getitem__, lower_ascii_words(text)))
+                    places.append(lexicon[b""])
+                at, starts = np.array(places), np.array(starts)
+                counts = np.array(lexicon.counts)
+                logs = np.where(counts < 0, 0, np.log10(np.maximum(counts, 0) + SMOOTHING))[at]
+                kinds, counts = np.array(lexicon.kinds)[at], counts[at]
+                inside = np.where(kinds >= OWN_CLASSES, logs - log_mass[kinds], 0)
+                away = counts < 0
+                classes = _sequence_scores(network, np.split(kinds, starts[1:]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([len(k) for k in kinds], pa.int64()), pa.array(n_known, pa.int64()),
-                     pa.array(base, pa.float64()), pa.array(classes + np.array(inside), pa.float64()),
-                     pa.array(rest, pa.list_(pa.int64()))],
+                    [batch.column(0), pa.array(np.diff(starts, append=len(at))),
+                     pa.array(np.add.reduceat(counts > 0, starts, dtype=np.int64)),
+                     pa.array(np.add.reduceat(logs, starts)), pa.array(classes + np.add.reduceat(inside, starts)),
+                     pa.ListArray.from_arrays(
+                         np.append(0, np.cumsum(np.add.reduceat(away, starts, dtype=np.int64))).astype(np.int32),
+                         np.array(lexicon.keys)[at[away]])],
                     names=["doc_id", "n_tokens", "n_known", "base", "score", "rest"])
     return score
 
@@ -256,8 +317,7 @@ def _sequence_scores(network: GatedNetwork, sequences: list[np.ndarray]) -> np.n
         for t in range(width):
             states[t] = h
             h, _ = network.step(kinds[:, t], h)
-        logs = network.log_probabilities(states.reshape(-1, HIDDEN))
-        logs = logs[np.arange(len(logs)), kinds.T.ravel()].reshape(width, live)
+        logs = network.target_scores(states.reshape(-1, HIDDEN), kinds.T.ravel()).reshape(width, live)
         logs[at + np.arange(width)[:, None] >= lengths[:live]] = 0
         totals[:live] += logs.sum(axis=0, dtype=float)
     scores = np.empty(len(order))

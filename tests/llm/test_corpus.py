@@ -250,6 +250,21 @@ def test_network_gradient_is_the_slope_of_the_loss():
         assert (loss(network.flat + step) - loss(network.flat - step)) / 0.02 == pytest.approx(gradient[i], abs=2e-3)
 
 
+def test_documents_are_scored_side_by_side(monkeypatch):
+    steps, step = [], recurrent_lm.GatedNetwork.step
+    monkeypatch.setattr(recurrent_lm.GatedNetwork, "step", lambda *a: steps.append(1) or step(*a))
+    weights = recurrent_lm.GatedNetwork.start(np.ones(recurrent_lm.CLASSES)).flat
+    score = recurrent_lm._document_scores({recurrent_lm.END_WORD: 1}, {}, weights, np.ones(recurrent_lm.CLASSES))
+    texts = [" ".join(WORDS[:1 + i % 9]) for i in range(2000)]
+    (together,) = score([pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], names=["doc_id", "text"])])
+    # One step begins the texts, and one follows each token of the longest.
+    assert len(steps) == 1 + 10
+    for i in (0, 8, 1999):
+        (alone,) = score([pa.RecordBatch.from_arrays([pa.array([i]), pa.array([texts[i]])], names=["doc_id", "text"])])
+        assert alone["score"][0].as_py() == pytest.approx(together["score"][i].as_py(), abs=1e-4)
+        assert alone["rest"][0] == together["rest"][i] and len(alone["rest"][0]) == 1 + i % 9
+
+
 def test_padding_teaches_the_network_nothing():
     network = recurrent_lm.GatedNetwork.start(np.ones(recurrent_lm.CLASSES))
     short = np.frombuffer(bytes([95, 3, 4, 95]), np.uint8).reshape(1, -1)
